@@ -9,7 +9,9 @@ return what they wrote, read back.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ladderlake.operators import history, leaderboards, quantiles, snapshots
+from ladderlake.operators import accounts, entries, history, leaderboards, monitoring, quantiles, snapshots
+from ladderlake.plans import collect
+from ladderlake.sources import responses
 from ladderlake.tables import read_table
 
 
@@ -110,3 +112,111 @@ def player_lp_history(spark: SparkSession, root: str) -> DataFrame:
 def player_career_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per player: appearances, first and last seen, best tier, peak and latest name."""
     return history.player_career_summary(_snapshots(spark, root))
+
+
+
+def _fetches(spark: SparkSession, root: str) -> DataFrame:
+    return responses.read_league_payloads(read_table(spark, root, "ladder_payloads"))
+
+
+def _lookups(spark: SparkSession, root: str) -> DataFrame:
+    return responses.parse_account_lookups(read_table(spark, root, "account_lookups"))
+
+
+def read_league_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """One row per distinct league fetch with body validity and typed entries."""
+    return _fetches(spark, root)
+
+
+def read_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """One row per distinct account lookup with the name and tag of successful ones."""
+    return responses.read_accounts(read_table(spark, root, "account_lookups"))
+
+
+def flatten_league_entries(spark: SparkSession, root: str) -> DataFrame:
+    """One row per entry of every successful league response."""
+    return entries.flatten_league_entries(_fetches(spark, root))
+
+
+def cap_league_entries(spark: SparkSession, root: str) -> DataFrame:
+    """The entries each league's cap keeps, with their cap rank."""
+    return entries.cap_league_entries(_fetches(spark, root), read_table(spark, root, "leagues"))
+
+
+def entry_field_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per successful response: missing and defaulted entry fields."""
+    return entries.entry_field_gaps(_fetches(spark, root))
+
+
+def master_cap_cutoff(spark: SparkSession, root: str) -> DataFrame:
+    """Per master response: the lowest kept points and the ties at the cut."""
+    return entries.master_cap_cutoff(_fetches(spark, root), read_table(spark, root, "leagues"))
+
+
+def cross_league_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Players listed more than once in one run's league responses."""
+    flat = entries.flatten_league_entries(_fetches(spark, root))
+    return entries.cross_league_duplicates(flat, read_table(spark, root, "leagues"))
+
+
+def landing_delays(spark: SparkSession, root: str) -> DataFrame:
+    """Per platform and day: how late league responses reached storage."""
+    return monitoring.landing_delays(read_table(spark, root, "ladder_payloads"))
+
+
+def lookup_failure_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per platform and day: account lookups made, failed and rate-limited."""
+    return monitoring.lookup_failure_rates(
+        read_table(spark, root, "account_lookups"), read_table(spark, root, "ladder_payloads")
+    )
+
+
+def rate_limit_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour and request kind: requests made and how many hit the rate limit."""
+    return monitoring.rate_limit_report(
+        read_table(spark, root, "ladder_payloads"), read_table(spark, root, "account_lookups")
+    )
+
+
+def upsert_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Merge all landed lookups into a fresh accounts table and return it."""
+    from ladderlake.session import fresh_dir
+
+    return accounts.upsert_accounts_table(spark, _lookups(spark, root), fresh_dir(spark, "accounts"))
+
+
+def account_name_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's display names as validity intervals."""
+    return accounts.account_name_history(_lookups(spark, root))
+
+
+def current_names_for_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Every snapshot record with its player's current display name."""
+    return accounts.current_names_for_snapshots(_snapshots(spark, root), accounts.latest_accounts(_lookups(spark, root)))
+
+
+def collect_raw_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's raw player records built from landed responses and lookups."""
+    return collect.collect_raw_snapshots(_fetches(spark, root), _lookups(spark, root), read_table(spark, root, "leagues"))
+
+
+def run_tier_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per collection run and tier: mean win rate, mean points and player count."""
+    return collect.run_tier_summary(collect_raw_snapshots(spark, root))
+
+
+def run_tier_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Per collection run: each tier's share of the collected players."""
+    return collect.run_tier_distribution(collect_raw_snapshots(spark, root))
+
+
+def collection_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and league: entries listed, kept by the cap and collected."""
+    return collect.collection_counts(
+        _fetches(spark, root), collect_raw_snapshots(spark, root), read_table(spark, root, "leagues")
+    )
+
+
+def failed_lookups(spark: SparkSession, root: str) -> DataFrame:
+    """Per run: failed league fetches and failed account lookups."""
+    return collect.failed_lookups(_fetches(spark, root), _lookups(spark, root), read_table(spark, root, "leagues"))

@@ -29,6 +29,8 @@ def _norm(value):
         if value.tzinfo is not None:
             value = value.astimezone(timezone.utc).replace(tzinfo=None)
         return value
+    if hasattr(value, "asDict"):
+        value = value.asDict()
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, dict):
