@@ -9,9 +9,12 @@ return what they wrote, read back.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ladderlake.operators import accounts, entries, history, leaderboards, monitoring, quantiles, snapshots
-from ladderlake.plans import collect
-from ladderlake.sources import responses
+from ladderlake.operators import accounts, entries, history, leaderboards, monitoring, quality, quantiles, snapshots
+from ladderlake.plans import collect, daily, publish
+from ladderlake.schemas import PLAYER_SNAPSHOTS
+from ladderlake.session import fresh_dir
+from ladderlake.sinks import documents as document_sink
+from ladderlake.sources import documents, responses
 from ladderlake.tables import read_table
 
 
@@ -180,8 +183,6 @@ def rate_limit_report(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Merge all landed lookups into a fresh accounts table and return it."""
-    from ladderlake.session import fresh_dir
-
     return accounts.upsert_accounts_table(spark, _lookups(spark, root), fresh_dir(spark, "accounts"))
 
 
@@ -220,3 +221,74 @@ def collection_counts(spark: SparkSession, root: str) -> DataFrame:
 def failed_lookups(spark: SparkSession, root: str) -> DataFrame:
     """Per run: failed league fetches and failed account lookups."""
     return collect.failed_lookups(_fetches(spark, root), _lookups(spark, root), read_table(spark, root, "leagues"))
+
+
+def _files(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "snapshot_files")
+
+
+def _manifest(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "snapshot_manifest")
+
+
+def scan_file_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Stored snapshot objects with their sizes and times, without their contents."""
+    return documents.scan_file_sizes(_files(spark, root))
+
+
+def scan_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Stored snapshot objects read whole as UTF-8 text."""
+    return documents.scan_documents(_files(spark, root))
+
+
+def unexpected_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
+    """Stored objects that no manifest row expects."""
+    return quality.unexpected_snapshot_files(_files(spark, root), _manifest(spark, root))
+
+
+def check_snapshot_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The gate's verdict for every expected snapshot document."""
+    return quality.check_snapshot_quality(_manifest(spark, root), _files(spark, root))
+
+
+def gate_failure_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per platform: documents passing the gate and failing at each check."""
+    manifest = _manifest(spark, root)
+    return quality.gate_failure_summary(quality.check_snapshot_quality(manifest, _files(spark, root)), manifest)
+
+
+def read_snapshot_records(spark: SparkSession, root: str) -> DataFrame:
+    """Raw records of every document that passes the gate."""
+    return publish.read_snapshot_records(_manifest(spark, root), _files(spark, root))
+
+
+def process_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Gate and publish the landed documents into a fresh output folder; returns the processed players."""
+    targets = publish.PublishTargets(root=fresh_dir(spark, "publish"))
+    return publish.process_snapshots(spark, _manifest(spark, root), _files(spark, root), targets)
+
+
+def write_snapshots(spark: SparkSession, root: str, layout: str = "lines") -> DataFrame:
+    """Write every snapshot as a JSON document into a fresh folder and read the documents back."""
+    path = fresh_dir(spark, "snapshots")
+    document_sink.write_documents(_snapshots(spark, root), path, "snapshot_id", layout=layout)
+    return document_sink.read_documents(spark, path, PLAYER_SNAPSHOTS, layout=layout)
+
+
+def backfill_tier_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """Recompute all tier summaries into a fresh table partitioned by platform and date."""
+    return publish.backfill_tier_summaries(spark, _snapshots(spark, root), fresh_dir(spark, "tier-summaries"))
+
+
+def daily_ladder_run(spark: SparkSession, root: str) -> DataFrame:
+    """Collect, gate and publish into a fresh output folder; returns the per-document report."""
+    targets = publish.PublishTargets(root=fresh_dir(spark, "daily"))
+    return daily.daily_ladder_run(
+        spark,
+        read_table(spark, root, "ladder_payloads"),
+        read_table(spark, root, "account_lookups"),
+        read_table(spark, root, "leagues"),
+        _manifest(spark, root),
+        _files(spark, root),
+        targets,
+    )
