@@ -15,7 +15,10 @@ from ladderlake.schemas import PLAYER_SNAPSHOTS
 from ladderlake.session import fresh_dir
 from ladderlake.sinks import documents as document_sink
 from ladderlake.sources import documents, responses
-from ladderlake.tables import read_table
+from ladderlake.streaming import gate as gate_stream
+from ladderlake.streaming import ingest as ingest_stream
+from ladderlake.streaming import tier_summary as summary_stream
+from ladderlake.tables import read_table, stream_source
 
 
 def _snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -292,3 +295,25 @@ def daily_ladder_run(spark: SparkSession, root: str) -> DataFrame:
         _files(spark, root),
         targets,
     )
+
+
+def ingest_payloads_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landed league responses into a fresh entries table; returns the entries ingested."""
+    paths = ingest_stream.IngestPaths(fresh_dir(spark, "ingest"))
+    ingest_stream.ingest_payloads(spark, stream_source(root, "ladder_payloads"), paths)
+    return ingest_stream.current_entries(spark, paths)
+
+
+def stream_tier_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the snapshot records into per-snapshot tier summaries; returns the current summaries."""
+    paths = summary_stream.SummaryPaths(fresh_dir(spark, "stream-summary"))
+    summary_stream.stream_tier_summary(spark, stream_source(root, "player_snapshots"), paths)
+    return summary_stream.current_tier_summaries(spark, paths)
+
+
+def stream_snapshot_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the stored objects through the gate against the manifest; returns the current verdicts."""
+    paths = gate_stream.GatePaths(fresh_dir(spark, "stream-gate"))
+    manifest = _manifest(spark, root)
+    gate_stream.stream_snapshot_gate(spark, stream_source(root, "snapshot_files"), manifest, paths)
+    return gate_stream.current_verdicts(spark, manifest, paths)

@@ -16,11 +16,13 @@ from ladderlake.schemas import ACCOUNT_BODY, LADDER_ENTRY, LEAGUE_BODY
 from pyspark.sql.types import ArrayType
 
 
-def parse_league_payloads(payloads: DataFrame) -> DataFrame:
+def parse_league_payloads(payloads: DataFrame, keep_invalid_body: bool = False) -> DataFrame:
     """Add ``body_valid`` and the typed ``entries`` array to each landed league response.
 
     ``entries`` is null unless the status is 200 and the body is strict JSON;
     then it is the body's entries array in order, empty when the key is absent.
+    With ``keep_invalid_body`` a ``body`` column keeps the text of status-200
+    bodies that are not valid JSON (null otherwise), for quarantine.
     Copies are kept; see :func:`read_league_payloads`.
     """
     valid = is_strict_json("body")
@@ -29,12 +31,14 @@ def parse_league_payloads(payloads: DataFrame) -> DataFrame:
         (F.col("status") == 200) & F.col("body_valid"),
         F.coalesce(parsed, F.array().cast(ArrayType(LADDER_ENTRY))),
     )
-    return (
+    parsed = (
         payloads.select("fetch_id", "run_id", "platform", "league", "fetched_at", "landed_at", "status", "body")
         .withColumn("body_valid", valid)
         .withColumn("entries", entries)
-        .drop("body")
     )
+    if keep_invalid_body:
+        return parsed.withColumn("body", F.when((F.col("status") == 200) & ~F.col("body_valid"), F.col("body")))
+    return parsed.drop("body")
 
 
 def read_league_payloads(payloads: DataFrame) -> DataFrame:
