@@ -125,6 +125,10 @@ def _fetches(spark: SparkSession, root: str) -> DataFrame:
     return responses.read_league_payloads(read_table(spark, root, "ladder_payloads"))
 
 
+def _run_fetches(spark: SparkSession, root: str) -> DataFrame:
+    return responses.fetches_by_run(read_table(spark, root, "ladder_payloads"))
+
+
 def _lookups(spark: SparkSession, root: str) -> DataFrame:
     return responses.parse_account_lookups(read_table(spark, root, "account_lookups"))
 
@@ -201,7 +205,7 @@ def current_names_for_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 def collect_raw_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Each run's raw player records built from landed responses and lookups."""
-    return collect.collect_raw_snapshots(_fetches(spark, root), _lookups(spark, root), read_table(spark, root, "leagues"))
+    return collect.collect_raw_snapshots(_run_fetches(spark, root), _lookups(spark, root), read_table(spark, root, "leagues"))
 
 
 def run_tier_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -217,13 +221,13 @@ def run_tier_distribution(spark: SparkSession, root: str) -> DataFrame:
 def collection_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per run and league: entries listed, kept by the cap and collected."""
     return collect.collection_counts(
-        _fetches(spark, root), collect_raw_snapshots(spark, root), read_table(spark, root, "leagues")
+        _run_fetches(spark, root), collect_raw_snapshots(spark, root), read_table(spark, root, "leagues")
     )
 
 
 def failed_lookups(spark: SparkSession, root: str) -> DataFrame:
     """Per run: failed league fetches and failed account lookups."""
-    return collect.failed_lookups(_fetches(spark, root), _lookups(spark, root), read_table(spark, root, "leagues"))
+    return collect.failed_lookups(_run_fetches(spark, root), _lookups(spark, root), read_table(spark, root, "leagues"))
 
 
 def _files(spark: SparkSession, root: str) -> DataFrame:

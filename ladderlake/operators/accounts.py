@@ -74,7 +74,7 @@ def account_name_history(parsed_lookups: DataFrame) -> DataFrame:
         parsed_lookups.where(F.col("body_ok"))
         .select("puuid", "lookup_id", "fetched_at", "gameName", "tagLine")
         .repartition("puuid")
-        .dropDuplicates(["puuid", "lookup_id"])
+        .distinct()
     )
     order = Window.partitionBy("puuid").orderBy("fetched_at", "lookup_id")
     same = F.lag("gameName").over(order).eqNullSafe(F.col("gameName")) & F.lag("tagLine").over(order).eqNullSafe(

@@ -105,12 +105,15 @@ def player_lp_history(snapshots: DataFrame) -> DataFrame:
     points.  Records are partitioned once by (player, platform); both the
     de-duplication and the ``lag`` window reuse that partitioning.
     """
-    best = F.max(F.struct(tier_score().alias("s"), F.col("leaguePoints"), F.col("tier"))).alias("_best")
+    best = F.max(F.struct(tier_score().alias("s"), F.col("leaguePoints"))).alias("_best")
     kept = (
         snapshots.repartition("puuid", "platform")
         .groupBy("puuid", "platform", "snapshot_id", "collected_at")
         .agg(best)
-        .select("puuid", "platform", "snapshot_id", "collected_at", "_best.tier", "_best.leaguePoints")
+        .select(
+            "puuid", "platform", "snapshot_id", "collected_at",
+            _score_to_tier("_best.s").alias("tier"), F.col("_best.leaguePoints").alias("leaguePoints"),
+        )
     )
     order = Window.partitionBy("puuid", "platform").orderBy("collected_at", "snapshot_id")
     return kept.select(

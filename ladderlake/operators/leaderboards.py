@@ -39,11 +39,12 @@ def top_players(snapshots: DataFrame, k: int = 5) -> DataFrame:
 def latest_snapshot_per(snapshots: DataFrame, keys: list) -> DataFrame:
     """The newest snapshot (largest collected_at, then snapshot_id) for each value of ``keys``.
 
-    One algebraic ``max`` over (collected_at, snapshot_id) pairs; partial
-    aggregation keeps it cheap however many rows a snapshot has.
+    Records are first reduced to one row per snapshot with a hash aggregate
+    (map-side combining); the newest is then picked among those few rows.
     """
+    per_snapshot = snapshots.groupBy(*keys, "snapshot_id").agg(F.max("collected_at").alias("collected_at"))
     newest = F.max(F.struct("collected_at", "snapshot_id")).alias("_newest")
-    return snapshots.groupBy(*keys).agg(newest).select(*keys, F.col("_newest.snapshot_id").alias("snapshot_id"))
+    return per_snapshot.groupBy(*keys).agg(newest).select(*keys, F.col("_newest.snapshot_id").alias("snapshot_id"))
 
 
 def current_leaderboards(snapshots: DataFrame, k: int = 5) -> DataFrame:

@@ -10,9 +10,10 @@ def landing_delays(payloads: DataFrame, threshold_seconds: int = 3600) -> DataFr
     """Per platform and UTC day of fetching: fetches, late fetches and the largest delay in seconds.
 
     The delay is landed_at minus fetched_at in whole seconds, rounded down;
-    each fetch counts once however often it landed.
+    each fetch counts once however often it landed (copies are exact, so a
+    hash-based ``distinct`` removes them).
     """
-    fetches = payloads.select("fetch_id", "platform", "fetched_at", "landed_at").dropDuplicates(["fetch_id"])
+    fetches = payloads.select("fetch_id", "platform", "fetched_at", "landed_at").distinct()
     delay = floor_div(F.unix_micros("landed_at") - F.unix_micros("fetched_at"), 1_000_000)
     return (
         fetches.select("platform", utc_date("fetched_at").alias("day"), delay.alias("_delay"))
@@ -26,13 +27,13 @@ def landing_delays(payloads: DataFrame, threshold_seconds: int = 3600) -> DataFr
 
 
 def run_platforms(payloads: DataFrame) -> DataFrame:
-    """The platform of each collection run, taken from its league fetches."""
-    return payloads.select("run_id", "platform").dropDuplicates(["run_id"])
+    """The platform of each collection run, taken from its league fetches (a run has one platform)."""
+    return payloads.select("run_id", "platform").distinct()
 
 
 def lookup_failure_rates(lookups: DataFrame, payloads: DataFrame) -> DataFrame:
     """Per platform and UTC day: lookups made, failed (status other than 200) and rate-limited (429)."""
-    distinct = lookups.select("lookup_id", "run_id", "fetched_at", "status").dropDuplicates(["lookup_id"])
+    distinct = lookups.select("lookup_id", "run_id", "fetched_at", "status").distinct()
     return (
         distinct.join(run_platforms(payloads), "run_id", "left")
         .select("platform", utc_date("fetched_at").alias("day"), "status")
@@ -50,7 +51,7 @@ def rate_limit_report(payloads: DataFrame, lookups: DataFrame) -> DataFrame:
     """Per UTC hour and request kind (league or account): requests made and how many hit the limit."""
     leagues = payloads.select(F.col("fetch_id").alias("request_id"), F.lit("league").alias("source"), "fetched_at", "status")
     accounts = lookups.select(F.col("lookup_id").alias("request_id"), F.lit("account").alias("source"), "fetched_at", "status")
-    requests = leagues.unionByName(accounts).dropDuplicates(["source", "request_id"])
+    requests = leagues.unionByName(accounts).distinct()
     return (
         requests.select(utc_hour("fetched_at").alias("hour"), "source", "status")
         .groupBy("hour", "source")

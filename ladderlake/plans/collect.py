@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ladderlake.functions import display_name, percentage, tier_label
 from ladderlake.operators.entries import FETCHES_CTES, cap_league_entries
 from ladderlake.operators.snapshots import summary_measures
-from ladderlake.sources.responses import ACCOUNT_LOOKUPS_CTE, aborted_runs, successful_fetches
+from ladderlake.sources.responses import ACCOUNT_LOOKUPS_CTE, live_fetches, successful_fetches
 
 RAW_COLUMNS = ("run_id", "tier", "summonerName", "puuid", "leaguePoints", "rank", "wins", "losses")
 
@@ -30,18 +30,24 @@ def named_lookups(parsed_lookups: DataFrame) -> DataFrame:
         & F.col("gameName").isNotNull() & (F.col("gameName") != "")
         & F.col("tagLine").isNotNull() & (F.col("tagLine") != "")
     )
-    return parsed_lookups.where(ok).select("run_id", "puuid", "gameName", "tagLine").dropDuplicates(["run_id", "puuid"])
+    return (
+        parsed_lookups.where(ok)
+        .select("run_id", "puuid", "gameName", "tagLine")
+        .repartition("run_id", "puuid")
+        .distinct()
+    )
 
 
-def collect_raw_snapshots(parsed_payloads: DataFrame, parsed_lookups: DataFrame, leagues: DataFrame) -> DataFrame:
+def collect_raw_snapshots(fetches: DataFrame, parsed_lookups: DataFrame, leagues: DataFrame) -> DataFrame:
     """Raw player records per run: capped, keyed and named ladder entries, repeats included.
 
+    ``fetches`` comes from :func:`~ladderlake.sources.responses.fetches_by_run`.
     Runs holding a status-200 body that is not valid JSON yield nothing;
     failed league fetches are skipped.
     """
-    capped = cap_league_entries(parsed_payloads, leagues)
+    capped = cap_league_entries(live_fetches(fetches), leagues)
     records = keyed_entries(capped).join(named_lookups(parsed_lookups), ["run_id", "puuid"])
-    return records.join(aborted_runs(parsed_payloads), "run_id", "left_anti").select(
+    return records.select(
         "run_id",
         tier_label("league").alias("tier"),
         display_name("gameName", "tagLine").alias("summonerName"),
@@ -66,13 +72,12 @@ def run_tier_distribution(records: DataFrame) -> DataFrame:
     )
 
 
-def collection_counts(parsed_payloads: DataFrame, records: DataFrame, leagues: DataFrame) -> DataFrame:
+def collection_counts(fetches: DataFrame, records: DataFrame, leagues: DataFrame) -> DataFrame:
     """Per run and league: entries listed, entries left by the cap, and records collected."""
     caps = F.broadcast(leagues.select("league", "entry_cap"))
     listed = F.coalesce(F.size("entries"), F.lit(0)).cast("bigint")
     fetched = (
-        successful_fetches(parsed_payloads)
-        .join(aborted_runs(parsed_payloads), "run_id", "left_anti")
+        successful_fetches(live_fetches(fetches))
         .join(caps, "league", "left")
         .select(
             "run_id", "league", listed.alias("listed"),
@@ -93,19 +98,16 @@ def collection_counts(parsed_payloads: DataFrame, records: DataFrame, leagues: D
     )
 
 
-def failed_lookups(parsed_payloads: DataFrame, parsed_lookups: DataFrame, leagues: DataFrame) -> DataFrame:
+def failed_lookups(fetches: DataFrame, parsed_lookups: DataFrame, leagues: DataFrame) -> DataFrame:
     """Per run: failed league fetches and capped, keyed players whose lookup is missing or failed."""
-    aborted = aborted_runs(parsed_payloads)
-    leagues_failed = (
-        parsed_payloads.where(F.col("status") != 200)
-        .join(aborted, "run_id", "left_anti")
-        .select("run_id", F.lit("league").alias("kind"), F.col("league").alias("failed_key"), "status")
+    live = live_fetches(fetches)
+    leagues_failed = live.where(F.col("status") != 200).select(
+        "run_id", F.lit("league").alias("kind"), F.col("league").alias("failed_key"), "status"
     )
-    wanted = keyed_entries(cap_league_entries(parsed_payloads, leagues)).select("run_id", "puuid").distinct()
-    looked_up = parsed_lookups.select("run_id", "puuid", "status").dropDuplicates(["run_id", "puuid"])
+    wanted = keyed_entries(cap_league_entries(live, leagues)).select("run_id", "puuid").distinct()
+    looked_up = parsed_lookups.select("run_id", "puuid", "status").distinct()
     accounts_failed = (
-        wanted.join(aborted, "run_id", "left_anti")
-        .join(looked_up, ["run_id", "puuid"], "left")
+        wanted.join(looked_up, ["run_id", "puuid"], "left")
         .where(F.col("status").isNull() | (F.col("status") != 200))
         .select("run_id", F.lit("account").alias("kind"), F.col("puuid").alias("failed_key"), "status")
     )

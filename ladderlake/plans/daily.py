@@ -19,7 +19,7 @@ from ladderlake.plans.collect import collect_raw_snapshots
 from ladderlake.plans.publish import PublishTargets, publish, read_snapshot_records
 from ladderlake.sinks.documents import write_documents, write_if_nonempty
 from ladderlake.sources.documents import list_objects
-from ladderlake.sources.responses import parse_account_lookups, read_league_payloads
+from ladderlake.sources.responses import fetches_by_run, parse_account_lookups
 
 
 def daily_ladder_run(
@@ -32,7 +32,7 @@ def daily_ladder_run(
     targets: PublishTargets,
     layout: str = "lines",
 ) -> DataFrame:
-    fetches = read_league_payloads(payloads)
+    fetches = fetches_by_run(payloads)
     records = collect_raw_snapshots(fetches, parse_account_lookups(lookups), leagues)
     raw_dir = f"{targets.root}/raw-data/league_data"
     wrote = write_if_nonempty(

@@ -8,7 +8,7 @@ exact, so de-duplication keeps any one of them, after parsing, so the shuffle
 carries the compact parsed entries rather than the raw text.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderlake.functions import is_strict_json, json_object_body
@@ -42,8 +42,26 @@ def parse_league_payloads(payloads: DataFrame, keep_invalid_body: bool = False)
 
 
 def read_league_payloads(payloads: DataFrame) -> DataFrame:
-    """One row per distinct fetch with its status, body validity and typed entries."""
-    return parse_league_payloads(payloads).dropDuplicates(["fetch_id"])
+    """One row per distinct fetch with its status, body validity and typed entries.
+
+    Copies of a fetch are exact copies, so a hash-based ``distinct`` removes
+    them; it keeps map-side combining and avoids sorting on both sides of the
+    shuffle, which keeping one row per id would need.
+    """
+    return parse_league_payloads(payloads).distinct()
+
+
+def fetches_by_run(payloads: DataFrame) -> DataFrame:
+    """Distinct fetches, partitioned by run, flagged with ``run_aborted``.
+
+    A run is aborted when any of its status-200 bodies is not valid JSON.  A
+    run fetches each league once, so a run is a handful of rows and cannot be
+    a hot key; partitioning by it once serves the de-duplication and the
+    per-run flag, and every body is parsed exactly once.
+    """
+    parsed = parse_league_payloads(payloads).repartition("run_id").distinct()
+    broken = F.max((F.col("status") == 200) & ~F.col("body_valid")).over(Window.partitionBy("run_id"))
+    return parsed.withColumn("run_aborted", broken)
 
 
 def successful_fetches(parsed: DataFrame) -> DataFrame:
@@ -51,9 +69,9 @@ def successful_fetches(parsed: DataFrame) -> DataFrame:
     return parsed.where((F.col("status") == 200) & F.col("body_valid"))
 
 
-def aborted_runs(parsed: DataFrame) -> DataFrame:
-    """Runs holding a status-200 body that is not valid JSON; collection aborts them whole."""
-    return parsed.where((F.col("status") == 200) & ~F.col("body_valid")).select("run_id").distinct()
+def live_fetches(fetches: DataFrame) -> DataFrame:
+    """Fetches of runs that collection does not abort (see :func:`fetches_by_run`)."""
+    return fetches.where(~F.col("run_aborted"))
 
 
 def parse_account_lookups(lookups: DataFrame) -> DataFrame:
@@ -75,11 +93,7 @@ def parse_account_lookups(lookups: DataFrame) -> DataFrame:
 
 def read_accounts(lookups: DataFrame) -> DataFrame:
     """One row per distinct lookup with the display name and tag of successful ones."""
-    return (
-        parse_account_lookups(lookups)
-        .drop("body_ok")
-        .dropDuplicates(["lookup_id"])
-    )
+    return parse_account_lookups(lookups).drop("body_ok").distinct()
 
 
 # Reference SQL (DuckDB): one row per distinct lookup with the parsed name fields.
