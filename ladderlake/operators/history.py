@@ -43,22 +43,24 @@ def snapshot_sequence(snapshots: DataFrame) -> DataFrame:
 def _paired_presence(snapshots: DataFrame, sequence: DataFrame) -> DataFrame:
     """Per (snapshot, player): best tier score now (cur) and in the previous snapshot (prev).
 
-    A player absent from one side has null there.
+    Each record is read once and emitted twice: as itself, and as the
+    "previous" side of the platform's next snapshot.  A player absent from
+    one side has null there.
     """
-    rows = snapshots.select("platform", "snapshot_id", "puuid", tier_score().alias("_score"))
-    current = rows.select(
-        "platform", "snapshot_id", "puuid", F.col("_score").alias("cur"), F.lit(None).cast("int").alias("prev")
+    nexts = sequence.select("platform", "snapshot_id", "next_snapshot_id")
+    rows = snapshots.select("platform", "snapshot_id", "puuid", tier_score().alias("_score")).join(
+        nexts, ["platform", "snapshot_id"], "left"
     )
-    shifted = (
-        rows.join(sequence.select("platform", "snapshot_id", "next_snapshot_id"), ["platform", "snapshot_id"])
-        .where(F.col("next_snapshot_id").isNotNull())
-        .select(
-            "platform", F.col("next_snapshot_id").alias("snapshot_id"), "puuid",
-            F.lit(None).cast("int").alias("cur"), F.col("_score").alias("prev"),
-        )
+    none = F.lit(None).cast("int")
+    both = F.array(
+        F.struct(F.col("snapshot_id").alias("target"), F.col("_score").alias("cur"), none.alias("prev")),
+        F.struct(F.col("next_snapshot_id").alias("target"), none.alias("cur"), F.col("_score").alias("prev")),
     )
-    return current.unionByName(shifted).groupBy("platform", "snapshot_id", "puuid").agg(
-        F.max("cur").alias("cur"), F.max("prev").alias("prev")
+    return (
+        rows.select("platform", "puuid", F.explode(both).alias("x"))
+        .where(F.col("x.target").isNotNull())
+        .groupBy("platform", F.col("x.target").alias("snapshot_id"), "puuid")
+        .agg(F.max("x.cur").alias("cur"), F.max("x.prev").alias("prev"))
     )
 
 

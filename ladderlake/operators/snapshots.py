@@ -45,20 +45,25 @@ def rank_summary(snapshots: DataFrame) -> DataFrame:
     return tier_summary(snapshots, keys=("snapshot_id", "rank"))
 
 
-def tier_distribution(snapshots: DataFrame) -> DataFrame:
-    """Per snapshot: each tier's player count, the snapshot total and the tier's share in percent.
+def tier_shares(records: DataFrame, group: str) -> DataFrame:
+    """Per ``group`` value and tier: the count, the group's total and the tier's share in percent.
 
-    The total is a window over the already aggregated (snapshot, tier) rows, so
-    the raw records are scanned once and only tiny rows move a second time.
+    The total is a window over the already aggregated (group, tier) rows, so
+    the records are scanned once and only tiny rows move a second time.
     """
-    counts = snapshots.groupBy("snapshot_id", "tier").agg(F.count(F.lit(1)).alias("numberOfPlayers"))
-    total = F.sum("numberOfPlayers").over(Window.partitionBy("snapshot_id"))
+    counts = records.groupBy(group, "tier").agg(F.count(F.lit(1)).alias("numberOfPlayers"))
+    total = F.sum("numberOfPlayers").over(Window.partitionBy(group))
     return counts.select(
-        "snapshot_id", "tier", "numberOfPlayers",
+        group, "tier", "numberOfPlayers",
         total.cast("bigint").alias("totalPlayers"),
     ).withColumn("percentage", percentage("numberOfPlayers", "totalPlayers"))
 
 
+def tier_distribution(snapshots: DataFrame) -> DataFrame:
+    """Per snapshot: each tier's player count, the snapshot total and the tier's share in percent."""
+    return tier_shares(snapshots, "snapshot_id")
+
+
 def tier_cutoffs(snapshots: DataFrame) -> DataFrame:
     """Per snapshot and tier: player count and the lowest and highest league points."""
     return snapshots.groupBy("snapshot_id", "tier").agg(

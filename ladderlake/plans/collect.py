@@ -10,9 +10,9 @@ those keys, so Spark shuffles each side once and joins without re-partitioning.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderlake.functions import display_name, percentage, tier_label
+from ladderlake.functions import display_name, tier_label
 from ladderlake.operators.entries import FETCHES_CTES, cap_league_entries
-from ladderlake.operators.snapshots import summary_measures
+from ladderlake.operators.snapshots import summary_measures, tier_shares
 from ladderlake.sources.responses import ACCOUNT_LOOKUPS_CTE, live_fetches, successful_fetches
 
 RAW_COLUMNS = ("run_id", "tier", "summonerName", "puuid", "leaguePoints", "rank", "wins", "losses")
@@ -64,12 +64,7 @@ def run_tier_summary(records: DataFrame) -> DataFrame:
 
 def run_tier_distribution(records: DataFrame) -> DataFrame:
     """Per run and tier of collected records: count, run total and percentage share."""
-    counts = records.groupBy("run_id", "tier").agg(F.count(F.lit(1)).alias("numberOfPlayers"))
-    totals = counts.groupBy("run_id").agg(F.sum("numberOfPlayers").cast("bigint").alias("totalPlayers"))
-    return counts.join(totals, "run_id").select(
-        "run_id", "tier", "numberOfPlayers", "totalPlayers",
-        percentage("numberOfPlayers", "totalPlayers").alias("percentage"),
-    )
+    return tier_shares(records, "run_id")
 
 
 def collection_counts(fetches: DataFrame, records: DataFrame, leagues: DataFrame) -> DataFrame:
