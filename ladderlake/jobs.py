@@ -203,25 +203,32 @@ def current_names_for_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return accounts.current_names_for_snapshots(_snapshots(spark, root), accounts.latest_accounts(_lookups(spark, root)))
 
 
-def collect_raw_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """Each run's raw player records built from landed responses and lookups."""
+def _collected(spark: SparkSession, root: str) -> DataFrame:
     return collect.collect_raw_snapshots(_run_fetches(spark, root), _lookups(spark, root), read_table(spark, root, "leagues"))
 
 
+def collect_raw_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Collect each run's raw records, write one document per run into a fresh folder, and read them back."""
+    path = fresh_dir(spark, "raw-snapshots")
+    if not collect.write_raw_snapshots(spark, _collected(spark, root), path):
+        return spark.createDataFrame([], collect.RAW_SNAPSHOT)
+    return collect.read_raw_snapshots(spark, path)
+
+
 def run_tier_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per collection run and tier: mean win rate, mean points and player count."""
-    return collect.run_tier_summary(collect_raw_snapshots(spark, root))
+    return collect.run_tier_summary(_collected(spark, root))
 
 
 def run_tier_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Per collection run: each tier's share of the collected players."""
-    return collect.run_tier_distribution(collect_raw_snapshots(spark, root))
+    return collect.run_tier_distribution(_collected(spark, root))
 
 
 def collection_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per run and league: entries listed, kept by the cap and collected."""
     return collect.collection_counts(
-        _run_fetches(spark, root), collect_raw_snapshots(spark, root), read_table(spark, root, "leagues")
+        _run_fetches(spark, root), _collected(spark, root), read_table(spark, root, "leagues")
     )
 
 

@@ -7,16 +7,21 @@ many-to-one equi-join on (run_id, puuid); lookups are de-duplicated on exactly
 those keys, so Spark shuffles each side once and joins without re-partitioning.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ladderlake.functions import display_name, tier_label
 from ladderlake.operators.entries import FETCHES_CTES, cap_league_entries
 from ladderlake.operators.snapshots import summary_measures, tier_shares
+from ladderlake.schemas import RAW_RECORD
+from ladderlake.sinks.documents import read_documents, write_documents, write_if_nonempty
 from ladderlake.sources.responses import ACCOUNT_LOOKUPS_CTE, live_fetches, successful_fetches
 
 RAW_COLUMNS = ("run_id", "tier", "summonerName", "puuid", "leaguePoints", "rank", "wins", "losses")
 
+RAW_SNAPSHOT = StructType([StructField("run_id", LongType(), True), *RAW_RECORD.fields])
+
 
 def keyed_entries(capped: DataFrame) -> DataFrame:
     """Capped entries that carry a player id; white space counts as an id."""
@@ -57,6 +62,26 @@ def collect_raw_snapshots(fetches: DataFrame, parsed_lookups: DataFrame, leagues
     )
 
 
+def write_raw_snapshots(
+    spark: SparkSession, records: DataFrame, path: str, layout: str = "lines", max_records: int = 100_000
+) -> bool:
+    """Write one raw snapshot document per run under ``path``; return whether anything was written.
+
+    Nothing is written when there are no records, and only runs that have
+    records are replaced, so a run that collected nothing keeps its earlier
+    document.  Nulls are written as JSON null and non-ASCII text unescaped.
+    """
+    return write_if_nonempty(
+        records.select(*RAW_COLUMNS),
+        lambda r: write_documents(r, path, "run_id", layout=layout, max_records=max_records, replace="touched"),
+    )
+
+
+def read_raw_snapshots(spark: SparkSession, path: str, layout: str = "lines") -> DataFrame:
+    """The raw records of every run document under ``path``."""
+    return read_documents(spark, path, RAW_SNAPSHOT, layout=layout).select(*RAW_COLUMNS)
+
+
 def run_tier_summary(records: DataFrame) -> DataFrame:
     """Per run and tier of collected records: mean win rate, mean points and player count."""
     return records.groupBy("run_id", "tier").agg(*summary_measures())

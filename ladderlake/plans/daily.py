@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from ladderlake.operators.monitoring import run_platforms
 from ladderlake.operators.quality import document_features, verdicts
-from ladderlake.plans.collect import collect_raw_snapshots
+from ladderlake.plans.collect import collect_raw_snapshots, write_raw_snapshots
 from ladderlake.plans.publish import PublishTargets, publish, read_snapshot_records
-from ladderlake.sinks.documents import write_documents, write_if_nonempty
 from ladderlake.sources.documents import list_objects
 from ladderlake.sources.responses import fetches_by_run, parse_account_lookups
 
@@ -35,9 +34,7 @@ def daily_ladder_run(
     fetches = fetches_by_run(payloads)
     records = collect_raw_snapshots(fetches, parse_account_lookups(lookups), leagues)
     raw_dir = f"{targets.root}/raw-data/league_data"
-    wrote = write_if_nonempty(
-        records, lambda r: write_documents(r, raw_dir, "run_id", layout=layout, replace="touched")
-    )
+    wrote = write_raw_snapshots(spark, records, raw_dir, layout=layout)
     expected = manifest.select("path", "run_id", "platform", "layout")
     stored = files.select("path", "modificationTime", "length", "content")
     if wrote:
