@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ladderlake.functions import display_name
-from ladderlake.schemas import ACCOUNTS
+from ladderlake.schemas import ACCOUNTS, NAME_HISTORY
 from ladderlake.sources.responses import ACCOUNT_LOOKUPS_CTE
 
 
@@ -98,6 +98,40 @@ def account_name_history(parsed_lookups: DataFrame) -> DataFrame:
     )
 
 
+def update_name_history(history: DataFrame, parsed_lookups: DataFrame, batch: DataFrame) -> DataFrame:
+    """The name history after a batch of lookups lands.
+
+    Only players that appear in ``batch`` are rebuilt, from all their landed
+    lookups (``parsed_lookups`` includes the batch); every other player's
+    versions are kept as they are.  Rebuilding a touched player closes its
+    current version and opens a new one when the name changed, and also places
+    lookups that land late at their true position in time.
+    """
+    touched = batch.where(F.col("body_ok")).select("puuid").distinct()
+    rebuilt = account_name_history(parsed_lookups.join(touched, "puuid", "left_semi"))
+    kept = history.join(touched, "puuid", "left_anti")
+    return kept.unionByName(rebuilt)
+
+
+def update_name_history_table(
+    spark: SparkSession, parsed_lookups: DataFrame, batch: DataFrame, path: str
+) -> DataFrame:
+    """Apply :func:`update_name_history` to the Parquet history table at ``path`` and return the new table.
+
+    The new table is checkpointed before it replaces the old files.
+    """
+    try:
+        current = spark.read.schema(NAME_HISTORY).parquet(path)
+        current.limit(1).collect()
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        current = spark.createDataFrame([], NAME_HISTORY)
+    updated = update_name_history(current, parsed_lookups, batch).checkpoint(eager=True)
+    updated.write.mode("overwrite").parquet(path)
+    return spark.read.schema(NAME_HISTORY).parquet(path)
+
+
 def current_names_for_snapshots(snapshots: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every snapshot record with its player's current display name and whether it changed.
 

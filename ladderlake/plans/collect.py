@@ -70,9 +70,12 @@ def write_raw_snapshots(
     Nothing is written when there are no records, and only runs that have
     records are replaced, so a run that collected nothing keeps its earlier
     document.  Nulls are written as JSON null and non-ASCII text unescaped.
+    The records are checkpointed to the session's checkpoint folder first, so
+    the emptiness check and the write share one computation and a lost
+    executor never forces collection to start over.
     """
     return write_if_nonempty(
-        records.select(*RAW_COLUMNS),
+        records.select(*RAW_COLUMNS).checkpoint(),
         lambda r: write_documents(r, path, "run_id", layout=layout, max_records=max_records, replace="touched"),
     )
 

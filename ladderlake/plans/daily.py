@@ -41,7 +41,7 @@ def daily_ladder_run(
         fresh = list_objects(spark, raw_dir)
         fresh_expected = (
             fresh.select("path", F.regexp_extract("path", r"/doc=(-?\d+)/", 1).cast("bigint").alias("run_id"))
-            .join(run_platforms(fetches), "run_id", "left")
+            .join(run_platforms(payloads), "run_id", "left")
             .select("path", "run_id", "platform", F.lit(layout).alias("layout"))
         )
         expected = expected.unionByName(fresh_expected)

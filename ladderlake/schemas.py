@@ -158,4 +158,12 @@ ACCOUNTS = _struct(
     ("fetched_at", TimestampType()),
 )
 
-__all__ = [name for name in dir() if name.isupper()] + ["BooleanType"]
+NAME_HISTORY = _struct(
+    ("puuid", StringType()),
+    ("gameName", StringType()),
+    ("tagLine", StringType()),
+    ("valid_from", TimestampType()),
+    ("valid_to", TimestampType()),
+    ("is_current", BooleanType()),
+    ("lookups", LongType()),
+)

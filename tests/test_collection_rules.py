@@ -149,3 +149,14 @@ def test_upsert_table_is_idempotent(spark, tmp_path):
     once = sorted(spark_rows(accounts.upsert_accounts_table(spark, lookups, path)), key=repr)
     twice = sorted(spark_rows(accounts.upsert_accounts_table(spark, lookups, path)), key=repr)
     assert once == twice == sorted(spark_rows(accounts.latest_accounts(lookups)), key=repr)
+
+
+def test_name_history_updates_touched_players_only(spark, tmp_path):
+    lookups = parse_account_lookups(read_table(spark, data_root("sf0.01"), "account_lookups"))
+    runs = sorted(r.run_id for r in lookups.select("run_id").distinct().collect())
+    first = lookups.where(F.col("run_id").isin(runs[: len(runs) // 2]))
+    later = lookups.where(~F.col("run_id").isin(runs[: len(runs) // 2]))
+    path = str(tmp_path / "names")
+    accounts.update_name_history_table(spark, first, first, path)
+    updated = accounts.update_name_history_table(spark, lookups, later, path)
+    assert sorted(spark_rows(updated), key=repr) == sorted(spark_rows(accounts.account_name_history(lookups)), key=repr)
