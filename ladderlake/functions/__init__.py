@@ -10,6 +10,8 @@ from ladderlake.functions.json import (
     json_array_size,
     json_object_body,
     non_blank_lines,
+    parse_payload,
+    records_to_json,
 )
 from ladderlake.functions.scalar import (
     TIER_NAMES,
@@ -37,8 +39,10 @@ __all__ = [
     "local_date",
     "month_start",
     "non_blank_lines",
+    "parse_payload",
     "percentage",
     "points_or_zero",
+    "records_to_json",
     "tier_label",
     "tier_score",
     "utc_date",

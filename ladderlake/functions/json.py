@@ -58,3 +58,19 @@ def first_record_has_key(value: Column, key: str, path: str = "$[0]") -> Column:
 def non_blank_lines(text: "Column | str") -> Column:
     """The lines of ``text`` that hold more than white space, in order."""
     return F.filter(F.split(_c(text), "\n"), lambda line: ~line.rlike(r"^[ \t\r]*$"))
+
+
+def parse_payload(text: "Column | str", schema, require_valid: bool = True) -> Column:
+    """Named fields of a JSON text as a struct: absent fields are null, extra fields ignored.
+
+    With ``require_valid`` the result is null unless the text is strict JSON.
+    """
+    t = _c(text)
+    parsed = F.from_json(t, schema)
+    return F.when(is_strict_json(t), parsed) if require_valid else parsed
+
+
+def records_to_json(records: "Column | str", timestamp_format: str = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX") -> Column:
+    """An array of record structs as one JSON array text, nulls written as JSON null."""
+    options = {"ignoreNullFields": "false", "timestampFormat": timestamp_format}
+    return F.to_json(_c(records), options)

@@ -13,6 +13,14 @@ from ladderlake.functions import points_or_zero
 from ladderlake.sources.responses import successful_fetches
 
 
+def union_leagues(*frames: DataFrame) -> DataFrame:
+    """Concatenate league frames by column name, keeping every row (no de-duplication)."""
+    first, *rest = frames
+    for frame in rest:
+        first = first.unionByName(frame)
+    return first
+
+
 def flatten_league_entries(parsed: DataFrame) -> DataFrame:
     """One row per entry of each successful response, with its 0-based position.
 

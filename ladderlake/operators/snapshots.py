@@ -59,6 +59,16 @@ def tier_shares(records: DataFrame, group: str) -> DataFrame:
     ).withColumn("percentage", percentage("numberOfPlayers", "totalPlayers"))
 
 
+def total_players(players: DataFrame) -> DataFrame:
+    """One row: the number of player records, repeats included."""
+    return players.agg(F.count(F.lit(1)).alias("totalPlayers"))
+
+
+def tier_counts(players: DataFrame, keys: tuple = ("tier",)) -> DataFrame:
+    """Player records per tier (or per ``keys``), repeats included."""
+    return players.groupBy(*keys).agg(F.count(F.lit(1)).alias("numberOfPlayers"))
+
+
 def tier_distribution(snapshots: DataFrame) -> DataFrame:
     """Per snapshot: each tier's player count, the snapshot total and the tier's share in percent."""
     return tier_shares(snapshots, "snapshot_id")
