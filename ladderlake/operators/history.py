@@ -13,7 +13,7 @@ map-side combining, and a hot snapshot only makes its own groups larger.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ladderlake.functions import TIER_NAMES, local_date, month_start, tier_score
+from ladderlake.functions import TIER_NAMES, local_date, month_start, tier_score, utc_date
 from ladderlake.operators.snapshots import summary_measures
 
 
@@ -25,18 +25,37 @@ def _score_to_tier(score: str) -> F.Column:
 def snapshot_sequence(snapshots: DataFrame) -> DataFrame:
     """One row per snapshot with its platform, time and neighbours within the platform.
 
-    The window runs over snapshots, not records, so its input is tiny next to
-    the records themselves.
+    No window spans a whole platform: snapshots are ordered within each
+    (platform, UTC day), the days of a platform are ordered among themselves
+    (a list bounded by the calendar), and the first and last snapshot of each
+    day are linked to the neighbouring days.  A busy platform therefore never
+    sorts all of its snapshots in one task.
     """
-    order = Window.partitionBy("platform").orderBy("collected_at", "snapshot_id")
-    return (
+    snaps = (
         snapshots.groupBy("platform", "snapshot_id")
         .agg(F.max("collected_at").alias("collected_at"))
-        .select(
-            "platform", "snapshot_id", "collected_at",
-            F.lag("snapshot_id").over(order).alias("prev_snapshot_id"),
-            F.lead("snapshot_id").over(order).alias("next_snapshot_id"),
-        )
+        .withColumn("_day", utc_date("collected_at"))
+    )
+    in_day = Window.partitionBy("platform", "_day").orderBy("collected_at", "snapshot_id")
+    ordered = snaps.select(
+        "platform", "snapshot_id", "collected_at", "_day",
+        F.lag("snapshot_id").over(in_day).alias("_prev_in_day"),
+        F.lead("snapshot_id").over(in_day).alias("_next_in_day"),
+    )
+    days = snaps.groupBy("platform", "_day").agg(
+        F.min(F.struct("collected_at", "snapshot_id"))["snapshot_id"].alias("_first"),
+        F.max(F.struct("collected_at", "snapshot_id"))["snapshot_id"].alias("_last"),
+    )
+    by_day = Window.partitionBy("platform").orderBy("_day")
+    links = days.select(
+        "platform", "_day",
+        F.lag("_last").over(by_day).alias("_prev_day_last"),
+        F.lead("_first").over(by_day).alias("_next_day_first"),
+    )
+    return ordered.join(links, ["platform", "_day"]).select(
+        "platform", "snapshot_id", "collected_at",
+        F.coalesce("_prev_in_day", "_prev_day_last").alias("prev_snapshot_id"),
+        F.coalesce("_next_in_day", "_next_day_first").alias("next_snapshot_id"),
     )
 
 
