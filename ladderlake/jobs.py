@@ -115,6 +115,16 @@ def player_lp_history(spark: SparkSession, root: str) -> DataFrame:
     return history.player_lp_history(_snapshots(spark, root))
 
 
+def player_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Per player and platform: longest and current run of consecutive snapshots on the ladder."""
+    return history.player_streaks(_snapshots(spark, root))
+
+
+def snapshot_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Per platform: snapshots taken, latest collection and gaps between snapshots."""
+    return history.snapshot_freshness(_snapshots(spark, root))
+
+
 def player_career_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per player: appearances, first and last seen, best tier, peak and latest name."""
     return history.player_career_summary(_snapshots(spark, root))

@@ -23,13 +23,13 @@ def _score_to_tier(score: str) -> F.Column:
 
 
 def snapshot_sequence(snapshots: DataFrame) -> DataFrame:
-    """One row per snapshot with its platform, time and neighbours within the platform.
+    """One row per snapshot with its platform, time, 1-based position and neighbours within the platform.
 
     No window spans a whole platform: snapshots are ordered within each
     (platform, UTC day), the days of a platform are ordered among themselves
-    (a list bounded by the calendar), and the first and last snapshot of each
-    day are linked to the neighbouring days.  A busy platform therefore never
-    sorts all of its snapshots in one task.
+    (a list bounded by the calendar), and each day is linked to its
+    neighbouring days and offset by the snapshots of earlier days.  A busy
+    platform therefore never sorts all of its snapshots in one task.
     """
     snaps = (
         snapshots.groupBy("platform", "snapshot_id")
@@ -39,22 +39,28 @@ def snapshot_sequence(snapshots: DataFrame) -> DataFrame:
     in_day = Window.partitionBy("platform", "_day").orderBy("collected_at", "snapshot_id")
     ordered = snaps.select(
         "platform", "snapshot_id", "collected_at", "_day",
+        F.row_number().over(in_day).alias("_k"),
         F.lag("snapshot_id").over(in_day).alias("_prev_in_day"),
+        F.lag("collected_at").over(in_day).alias("_prev_at_in_day"),
         F.lead("snapshot_id").over(in_day).alias("_next_in_day"),
     )
     days = snaps.groupBy("platform", "_day").agg(
-        F.min(F.struct("collected_at", "snapshot_id"))["snapshot_id"].alias("_first"),
-        F.max(F.struct("collected_at", "snapshot_id"))["snapshot_id"].alias("_last"),
+        F.min(F.struct("collected_at", "snapshot_id")).alias("_first"),
+        F.max(F.struct("collected_at", "snapshot_id")).alias("_last"),
+        F.count(F.lit(1)).alias("_n"),
     )
     by_day = Window.partitionBy("platform").orderBy("_day")
     links = days.select(
         "platform", "_day",
         F.lag("_last").over(by_day).alias("_prev_day_last"),
-        F.lead("_first").over(by_day).alias("_next_day_first"),
+        F.lead("_first").over(by_day)["snapshot_id"].alias("_next_day_first"),
+        F.sum("_n").over(by_day.rowsBetween(Window.unboundedPreceding, -1)).alias("_offset"),
     )
     return ordered.join(links, ["platform", "_day"]).select(
         "platform", "snapshot_id", "collected_at",
-        F.coalesce("_prev_in_day", "_prev_day_last").alias("prev_snapshot_id"),
+        (F.coalesce("_offset", F.lit(0)) + F.col("_k")).cast("bigint").alias("position"),
+        F.coalesce("_prev_in_day", F.col("_prev_day_last.snapshot_id")).alias("prev_snapshot_id"),
+        F.coalesce("_prev_at_in_day", F.col("_prev_day_last.collected_at")).alias("prev_collected_at"),
         F.coalesce("_next_in_day", "_next_day_first").alias("next_snapshot_id"),
     )
 
@@ -186,6 +192,53 @@ def _score_to_tier_neg(col: str) -> F.Column:
     return F.when(s == 3, F.lit(TIER_NAMES[0])).when(s == 2, F.lit(TIER_NAMES[1])).when(s == 1, F.lit(TIER_NAMES[2]))
 
 
+def player_streaks(snapshots: DataFrame) -> DataFrame:
+    """Per player and platform: appearances, the longest run of consecutive snapshots on the ladder,
+    and the run still going at the platform's latest snapshot (0 if absent there).
+
+    Runs are islands of consecutive snapshot positions: a player's position
+    minus their appearance number is constant along a run.
+    """
+    sequence = snapshot_sequence(snapshots)
+    present = snapshots.select("platform", "snapshot_id", "puuid").distinct().join(
+        sequence.select("platform", "snapshot_id", "position"), ["platform", "snapshot_id"]
+    )
+    mine = Window.partitionBy("puuid", "platform").orderBy("position")
+    runs = (
+        present.withColumn("_island", F.col("position") - F.row_number().over(mine))
+        .groupBy("puuid", "platform", "_island")
+        .agg(F.count(F.lit(1)).alias("_len"), F.max("position").alias("_end"))
+    )
+    latest = sequence.groupBy("platform").agg(F.max("position").alias("_latest"))
+    return (
+        runs.join(latest, "platform")
+        .groupBy("puuid", "platform")
+        .agg(
+            F.sum("_len").cast("bigint").alias("appearances"),
+            F.max("_len").cast("bigint").alias("longest_streak"),
+            F.coalesce(F.max(F.when(F.col("_end") == F.col("_latest"), F.col("_len"))), F.lit(0)).cast("bigint").alias("current_streak"),
+        )
+    )
+
+
+def snapshot_freshness(snapshots: DataFrame, long_gap_hours: float = 24.0) -> DataFrame:
+    """Per platform: snapshots taken, first and latest collection, the longest gap between
+    consecutive snapshots in hours and how many gaps exceed ``long_gap_hours``."""
+    gap = (F.unix_micros("collected_at") - F.unix_micros("prev_collected_at")).cast("double") / 3.6e9
+    return (
+        snapshot_sequence(snapshots)
+        .withColumn("_gap", gap)
+        .groupBy("platform")
+        .agg(
+            F.count(F.lit(1)).alias("snapshots"),
+            F.min("collected_at").alias("first_collected_at"),
+            F.max("collected_at").alias("latest_collected_at"),
+            F.max("_gap").alias("max_gap_hours"),
+            F.count_if(F.col("_gap") > long_gap_hours).alias("long_gaps"),
+        )
+    )
+
+
 def daily_tier_summary(snapshots: DataFrame, platforms: DataFrame) -> DataFrame:
     """Per platform and local calendar day: the tier summary of that day's latest snapshot.
 
@@ -311,6 +364,34 @@ SELECT a.puuid, a.snapshots, a.first_seen, a.last_seen,
 FROM agg a
 """
 
+_POSITIONS_SQL = """
+pos AS (
+  SELECT platform, snapshot_id, collected_at,
+         row_number() OVER (PARTITION BY platform ORDER BY collected_at, snapshot_id) AS position,
+         lag(collected_at) OVER (PARTITION BY platform ORDER BY collected_at, snapshot_id) AS prev_at
+  FROM (SELECT platform, snapshot_id, max(collected_at) AS collected_at FROM player_snapshots GROUP BY 1, 2))"""
+
+PLAYER_STREAKS_SQL = f"""
+WITH {_POSITIONS_SQL},
+present AS (SELECT DISTINCT s.platform, s.snapshot_id, s.puuid, p.position
+            FROM player_snapshots s JOIN pos p USING (platform, snapshot_id)),
+runs AS (SELECT puuid, platform, position - row_number() OVER (PARTITION BY puuid, platform ORDER BY position) AS island,
+                position FROM present),
+agg AS (SELECT puuid, platform, island, count(*) AS len, max(position) AS last_pos FROM runs GROUP BY 1, 2, 3),
+latest AS (SELECT platform, max(position) AS latest_pos FROM pos GROUP BY 1)
+SELECT a.puuid, a.platform, CAST(sum(len) AS BIGINT) AS appearances, max(len) AS longest_streak,
+       coalesce(max(CASE WHEN last_pos = latest_pos THEN len END), 0) AS current_streak
+FROM agg a JOIN latest l USING (platform) GROUP BY 1, 2
+"""
+
+SNAPSHOT_FRESHNESS_SQL = f"""
+WITH {_POSITIONS_SQL}
+SELECT platform, count(*) AS snapshots, min(collected_at) AS first_collected_at, max(collected_at) AS latest_collected_at,
+       max((epoch_us(collected_at) - epoch_us(prev_at)) / 3.6e9) AS max_gap_hours,
+       count(*) FILTER (WHERE (epoch_us(collected_at) - epoch_us(prev_at)) / 3.6e9 > 24) AS long_gaps
+FROM pos GROUP BY platform
+"""
+
 DAILY_TIER_SUMMARY_SQL = """
 WITH d AS (
   SELECT s.*, CAST(timezone(p.time_zone, s.collected_at) AS DATE) AS collected_date

@@ -18,12 +18,12 @@ def test_sequence_matches_plain_ordering(spark):
             for p in range(2):
                 rows.append((sid, platform, at, "MASTER", "n#t", f"p{p}", 1, "I", 1, 1))
     df = spark.createDataFrame(rows, PLAYER_SNAPSHOTS)
-    got = {r.snapshot_id: (r.prev_snapshot_id, r.next_snapshot_id) for r in snapshot_sequence(df).collect()}
+    got = {r.snapshot_id: (r.prev_snapshot_id, r.next_snapshot_id, r.position) for r in snapshot_sequence(df).collect()}
     want = {}
     for platform in ("kr", "euw"):
         ordered = sorted({(at, sid) for sid, pf, at, *_ in rows if pf == platform})
         for i, (_, sid) in enumerate(ordered):
             prev = ordered[i - 1][1] if i else None
             nxt = ordered[i + 1][1] if i + 1 < len(ordered) else None
-            want[sid] = (prev, nxt)
+            want[sid] = (prev, nxt, i + 1)
     assert got == want

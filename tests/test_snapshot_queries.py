@@ -24,6 +24,8 @@ CASES = [
     (jobs.tier_movements, history.TIER_MOVEMENTS_SQL),
     (jobs.player_lp_history, history.PLAYER_LP_HISTORY_SQL),
     (jobs.player_career_summary, history.PLAYER_CAREER_SUMMARY_SQL),
+    (jobs.player_streaks, history.PLAYER_STREAKS_SQL),
+    (jobs.snapshot_freshness, history.SNAPSHOT_FRESHNESS_SQL),
 ]
 
 
