@@ -145,19 +145,24 @@ def lp_rank_within_tier(snapshots: DataFrame) -> DataFrame:
 def duplicate_player_entries(snapshots: DataFrame) -> DataFrame:
     """Players listed more than once in one snapshot, with their tiers and whether the rows are identical.
 
-    Rows are identical when the smallest and largest whole row agree (nulls
-    equal), which keeps the check a single algebraic aggregate.
+    Repeats are rare, so the work is split in two: rows are counted per
+    (snapshot, player) on those two narrow columns with map-side combining;
+    only the rows of repeated keys are then gathered to list their tiers and
+    compare them.  Rows are identical when the smallest and largest whole row
+    agree (nulls equal).
     """
+    keys = ["snapshot_id", "puuid"]
+    repeated = snapshots.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
     whole_row = F.struct(*[F.col(c) for c in snapshots.columns])
-    return (
-        snapshots.groupBy("snapshot_id", "puuid")
+    details = (
+        snapshots.join(repeated.select(*keys), keys, "left_semi")
+        .groupBy(*keys)
         .agg(
-            F.count(F.lit(1)).alias("rows"),
             F.array_sort(F.collect_set("tier")).alias("tiers"),
             F.min(whole_row).eqNullSafe(F.max(whole_row)).alias("identical"),
         )
-        .where(F.col("rows") > 1)
     )
+    return repeated.join(details, keys).select("snapshot_id", "puuid", "rows", "tiers", "identical")
 
 
 # Reference SQL (DuckDB, tables registered as views) for the operators above.
