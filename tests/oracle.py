@@ -76,3 +76,11 @@ def assert_same_rows(df, con, sql: str) -> int:
         ok = all(_close(x, y) for x, y in zip(a, b))
         assert ok, f"row {i} differs:\n  spark {a}\n  duck  {b}"
     return len(mine)
+
+
+def assert_rows_close(got: list, want: list) -> None:
+    """Assert two row lists hold the same multiset, floats compared with a tolerance."""
+    got, want = sorted(got, key=_sort_key), sorted(want, key=_sort_key)
+    assert len(got) == len(want)
+    for a, b in zip(got, want):
+        assert all(_close(x, y) for x, y in zip(a, b)), f"{a} != {b}"
