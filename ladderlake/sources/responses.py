@@ -11,6 +11,7 @@ carries the compact parsed entries rather than the raw text.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ladderlake.frames import evaluate_once
 from ladderlake.functions import is_strict_json, json_object_body
 from ladderlake.schemas import ACCOUNT_BODY, LADDER_ENTRY, LEAGUE_BODY
 from pyspark.sql.types import ArrayType
@@ -26,19 +27,19 @@ def parse_league_payloads(payloads: DataFrame, keep_invalid_body: bool = False)
     Copies are kept; see :func:`read_league_payloads`.
     """
     valid = is_strict_json("body")
+    checked = evaluate_once(
+        payloads.select("fetch_id", "run_id", "platform", "league", "fetched_at", "landed_at", "status", "body"),
+        body_valid=valid,
+    )
     parsed = F.from_json(F.col("body"), LEAGUE_BODY)["entries"]
     entries = F.when(
         (F.col("status") == 200) & F.col("body_valid"),
         F.coalesce(parsed, F.array().cast(ArrayType(LADDER_ENTRY))),
     )
-    parsed = (
-        payloads.select("fetch_id", "run_id", "platform", "league", "fetched_at", "landed_at", "status", "body")
-        .withColumn("body_valid", valid)
-        .withColumn("entries", entries)
-    )
+    parsed_rows = evaluate_once(checked, entries=entries)
     if keep_invalid_body:
-        return parsed.withColumn("body", F.when((F.col("status") == 200) & ~F.col("body_valid"), F.col("body")))
-    return parsed.drop("body")
+        return parsed_rows.withColumn("body", F.when((F.col("status") == 200) & ~F.col("body_valid"), F.col("body")))
+    return parsed_rows.drop("body")
 
 
 def read_league_payloads(payloads: DataFrame) -> DataFrame:
@@ -81,13 +82,17 @@ def parse_account_lookups(lookups: DataFrame) -> DataFrame:
     JSON object, null otherwise; text is kept exactly, without trimming or
     normalisation.  Copies are kept; see :func:`read_accounts`.
     """
-    ok = (F.col("status") == 200) & json_object_body("body")
+    checked = evaluate_once(
+        lookups.select("lookup_id", "run_id", "puuid", "fetched_at", "status", "body"),
+        body_ok=(F.col("status") == 200) & json_object_body("body"),
+    )
     body = F.from_json(F.col("body"), ACCOUNT_BODY)
-    return lookups.select(
+    return evaluate_once(
+        checked,
+        _name=F.when(F.col("body_ok"), F.struct(body["gameName"].alias("g"), body["tagLine"].alias("t"))),
+    ).select(
         "lookup_id", "run_id", "puuid", "fetched_at", "status",
-        F.when(ok, body["gameName"]).alias("gameName"),
-        F.when(ok, body["tagLine"]).alias("tagLine"),
-        ok.alias("body_ok"),
+        F.col("_name.g").alias("gameName"), F.col("_name.t").alias("tagLine"), "body_ok",
     )
 
 
