@@ -6,7 +6,6 @@ their output in a fresh folder under the session's checkpoint directory, which
 on a cluster names shared storage that every executor and the driver can reach.
 """
 
-import os
 import tempfile
 import uuid
 
@@ -40,20 +39,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/ladderlake/{purpose}/{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be handed to Python file APIs."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds data Spark can read (any file under it)."""
-    p = local_path(path)
-    if "://" not in p:
-        return os.path.exists(p)
-    try:
-        spark.read.format("binaryFile").load(path).select("path").limit(1).count()
-        return True
-    except Exception:
-        return False

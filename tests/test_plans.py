@@ -57,3 +57,13 @@ def test_gate_does_not_shuffle_document_contents(spark):
     inputs = _exchange_inputs(spark, jobs.check_snapshot_quality(spark, data_root("sf0.01")))
     assert inputs
     assert not any("content" in cols for cols in inputs)
+
+
+def test_lookup_bodies_are_parsed_once(spark):
+    from ladderlake.plans.collect import named_lookups
+    from ladderlake.sources.responses import parse_account_lookups
+    from ladderlake.tables import read_table
+
+    lookups = parse_account_lookups(read_table(spark, data_root("sf0.01"), "account_lookups"))
+    plan = named_lookups(lookups)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("parseJson") == 2
