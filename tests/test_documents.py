@@ -129,13 +129,18 @@ def test_scans_and_unexpected_files(spark):
     assert got == want
 
 
-def test_gate_failure_summary_totals(spark):
-    root = data_root("sf0.1")
-    verdicts = jobs.check_snapshot_quality(spark, root).collect()
-    summary = jobs.gate_failure_summary(spark, root).collect()
-    assert sum(r.documents for r in summary) == len(verdicts)
-    assert sum(r.bytes for r in summary) == sum(v.length or 0 for v in verdicts)
-    assert sum(r.records for r in summary) == sum(v.records or 0 for v in verdicts)
+@pytest.mark.parametrize("sf", ["sf0.1", "odd"])
+def test_gate_failure_summary_matches_plain_python(spark, sf):
+    root = data_root(sf)
+    manifest, files = _landed(root)
+    want = {}
+    for m in manifest:
+        length, records, failed = judge(m["layout"], files.get(m["path"]))
+        docs, size, recs = want.get((m["platform"], failed), (0, 0, 0))
+        want[(m["platform"], failed)] = (docs + 1, size + (length or 0), recs + (records or 0))
+    got = {(r.platform, r.failed_check): (r.documents, r.bytes, r.records)
+           for r in jobs.gate_failure_summary(spark, root).collect()}
+    assert got == want
 
 
 @pytest.mark.parametrize("layout", ["lines", "array"])
