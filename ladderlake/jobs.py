@@ -115,6 +115,11 @@ def player_lp_history(spark: SparkSession, root: str) -> DataFrame:
     return history.player_lp_history(_snapshots(spark, root))
 
 
+def lp_decay_events(spark: SparkSession, root: str) -> DataFrame:
+    """Consecutive appearances where a player lost points without playing any game."""
+    return history.lp_decay_events(_snapshots(spark, root))
+
+
 def player_streaks(spark: SparkSession, root: str) -> DataFrame:
     """Per player and platform: longest and current run of consecutive snapshots on the ladder."""
     return history.player_streaks(_snapshots(spark, root))

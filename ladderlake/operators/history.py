@@ -125,30 +125,63 @@ def tier_movements(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def player_lp_history(snapshots: DataFrame) -> DataFrame:
-    """Each player's points per snapshot next to their previous appearance on the same platform.
+def _appearances(snapshots: DataFrame) -> DataFrame:
+    """One row per (snapshot, player) with the previous appearance on the same platform.
 
-    One row is kept per (snapshot, player): the highest tier, then the most
-    points.  Records are partitioned once by (player, platform); both the
-    de-duplication and the ``lag`` window reuse that partitioning.
+    The row kept is the one in the highest tier, then with the most points
+    (null lowest).  Records are partitioned once by (player, platform); both
+    the de-duplication and the ``lag`` window reuse that partitioning.
     """
-    best = F.max(F.struct(tier_score().alias("s"), F.col("leaguePoints"))).alias("_best")
+    games = F.col("wins") + F.col("losses")
+    best = F.max(F.struct(tier_score().alias("s"), F.col("leaguePoints"), games.alias("games"))).alias("_best")
     kept = (
         snapshots.repartition("puuid", "platform")
         .groupBy("puuid", "platform", "snapshot_id", "collected_at")
         .agg(best)
         .select(
             "puuid", "platform", "snapshot_id", "collected_at",
-            _score_to_tier("_best.s").alias("tier"), F.col("_best.leaguePoints").alias("leaguePoints"),
+            _score_to_tier("_best.s").alias("tier"),
+            F.col("_best.leaguePoints").alias("leaguePoints"),
+            F.col("_best.games").alias("games"),
         )
     )
     order = Window.partitionBy("puuid", "platform").orderBy("collected_at", "snapshot_id")
     return kept.select(
-        "puuid", "platform", "snapshot_id", "collected_at", "tier", "leaguePoints",
+        "*",
         F.lag("snapshot_id").over(order).alias("prev_snapshot_id"),
         F.lag("tier").over(order).alias("prev_tier"),
         F.lag("leaguePoints").over(order).alias("prev_leaguePoints"),
-    ).withColumn("lp_change", F.col("leaguePoints") - F.col("prev_leaguePoints"))
+        F.lag("games").over(order).alias("prev_games"),
+    )
+
+
+def player_lp_history(snapshots: DataFrame) -> DataFrame:
+    """Each player's points per snapshot next to their previous appearance on the same platform."""
+    return _appearances(snapshots).select(
+        "puuid", "platform", "snapshot_id", "collected_at", "tier", "leaguePoints",
+        "prev_snapshot_id", "prev_tier", "prev_leaguePoints",
+        (F.col("leaguePoints") - F.col("prev_leaguePoints")).alias("lp_change"),
+    )
+
+
+def lp_decay_events(snapshots: DataFrame) -> DataFrame:
+    """Consecutive appearances where a player lost points without playing (inactivity decay).
+
+    Points fell from the previous appearance on the platform while wins +
+    losses stayed the same; both appearances need points and game counts.
+    """
+    return (
+        _appearances(snapshots)
+        .where(
+            (F.col("leaguePoints") < F.col("prev_leaguePoints")) & (F.col("games") == F.col("prev_games"))
+        )
+        .select(
+            "puuid", "platform", "snapshot_id", "prev_snapshot_id", "tier", "prev_tier",
+            "leaguePoints", "prev_leaguePoints",
+            (F.col("prev_leaguePoints") - F.col("leaguePoints")).alias("lp_lost"),
+            F.col("games").alias("games_played_total"),
+        )
+    )
 
 
 def player_career_summary(snapshots: DataFrame) -> DataFrame:
@@ -345,6 +378,23 @@ SELECT puuid, platform, snapshot_id, collected_at, tier, leaguePoints,
 FROM kept WINDOW w AS (PARTITION BY puuid, platform ORDER BY collected_at, snapshot_id)
 """
 
+LP_DECAY_EVENTS_SQL = f"""
+WITH kept AS (
+  SELECT puuid, platform, snapshot_id, collected_at,
+         arg_max(tier, ({_TIER_SCORE_SQL}, coalesce(leaguePoints, -9223372036854775807), leaguePoints IS NOT NULL)) AS tier,
+         arg_max(leaguePoints, ({_TIER_SCORE_SQL}, coalesce(leaguePoints, -9223372036854775807), leaguePoints IS NOT NULL)) AS leaguePoints,
+         arg_max(wins + losses, ({_TIER_SCORE_SQL}, coalesce(leaguePoints, -9223372036854775807), leaguePoints IS NOT NULL,
+                                 coalesce(wins + losses, -9223372036854775807))) AS games
+  FROM player_snapshots GROUP BY puuid, platform, snapshot_id, collected_at),
+h AS (
+  SELECT *, lag(snapshot_id) OVER w AS prev_snapshot_id, lag(tier) OVER w AS prev_tier,
+         lag(leaguePoints) OVER w AS prev_leaguePoints, lag(games) OVER w AS prev_games
+  FROM kept WINDOW w AS (PARTITION BY puuid, platform ORDER BY collected_at, snapshot_id))
+SELECT puuid, platform, snapshot_id, prev_snapshot_id, tier, prev_tier, leaguePoints, prev_leaguePoints,
+       prev_leaguePoints - leaguePoints AS lp_lost, games AS games_played_total
+FROM h WHERE leaguePoints < prev_leaguePoints AND games = prev_games
+"""
+
 PLAYER_CAREER_SUMMARY_SQL = f"""
 WITH r AS (SELECT *, {_TIER_SCORE_SQL} AS score FROM player_snapshots),
 agg AS (

@@ -25,6 +25,7 @@ CASES = [
     (jobs.player_lp_history, history.PLAYER_LP_HISTORY_SQL),
     (jobs.player_career_summary, history.PLAYER_CAREER_SUMMARY_SQL),
     (jobs.player_streaks, history.PLAYER_STREAKS_SQL),
+    (jobs.lp_decay_events, history.LP_DECAY_EVENTS_SQL),
     (jobs.snapshot_freshness, history.SNAPSHOT_FRESHNESS_SQL),
 ]
 
