@@ -129,14 +129,15 @@ def _appearances(snapshots: DataFrame) -> DataFrame:
     """One row per (snapshot, player) with the previous appearance on the same platform.
 
     The row kept is the one in the highest tier, then with the most points
-    (null lowest).  Records are partitioned once by (player, platform); both
-    the de-duplication and the ``lag`` window reuse that partitioning.
+    (null lowest).  Records are partitioned once by (player, platform), and
+    the grouping keys follow the window's order, so the de-duplication and the
+    ``lag`` window share one partitioning and one sort.
     """
     games = F.col("wins") + F.col("losses")
     best = F.max(F.struct(tier_score().alias("s"), F.col("leaguePoints"), games.alias("games"))).alias("_best")
     kept = (
         snapshots.repartition("puuid", "platform")
-        .groupBy("puuid", "platform", "snapshot_id", "collected_at")
+        .groupBy("puuid", "platform", "collected_at", "snapshot_id")
         .agg(best)
         .select(
             "puuid", "platform", "snapshot_id", "collected_at",
