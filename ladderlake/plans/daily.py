@@ -4,7 +4,8 @@
 2. Write one raw document per run; an empty collection writes nothing, and a
    run without records keeps its earlier document.
 3. Judge every expected document (the landed manifest plus the documents just
-   written) with the quality gate.
+   written) with the quality gate and write the verdicts as a table, which
+   publishing then reads.
 4. Publish only documents that pass; a failing document publishes nothing.
 
 Returns one row per judged document with its verdict and whether it was published.
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from ladderlake.operators.monitoring import run_platforms
 from ladderlake.operators.quality import document_features, verdicts
 from ladderlake.plans.collect import collect_raw_snapshots, write_raw_snapshots
-from ladderlake.plans.publish import PublishTargets, publish, read_snapshot_records
+from ladderlake.plans.publish import PublishTargets, passing_records, publish
+from ladderlake.sinks.tables import write_parquet
 from ladderlake.sources.documents import list_objects
 from ladderlake.sources.responses import fetches_by_run, parse_account_lookups
 
@@ -46,8 +48,9 @@ def daily_ladder_run(
         )
         expected = expected.unionByName(fresh_expected)
         stored = stored.unionByName(fresh)
-    judged = verdicts(expected, document_features(stored))
-    publish(spark, read_snapshot_records(expected, stored), targets)
+    write_parquet(verdicts(expected, document_features(stored)), targets.verdicts)
+    judged = spark.read.parquet(targets.verdicts)
+    publish(spark, passing_records(judged, stored), targets)
     return judged.select(
         "path", "run_id", "platform", "layout", "length", "records", "failed_check",
         F.col("failed_check").isNull().alias("published"),
