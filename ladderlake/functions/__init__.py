@@ -5,7 +5,9 @@ whole-stage code generation and never call back into Python.
 """
 
 from ladderlake.functions.json import (
+    STRICT_JSON_OPTIONS,
     first_record_has_key,
+    has_key,
     is_strict_json,
     json_array_size,
     json_object_body,
@@ -29,10 +31,12 @@ from ladderlake.functions.scalar import (
 )
 
 __all__ = [
+    "STRICT_JSON_OPTIONS",
     "TIER_NAMES",
     "display_name",
     "first_record_has_key",
     "floor_div",
+    "has_key",
     "is_strict_json",
     "json_array_size",
     "json_object_body",

@@ -1,28 +1,40 @@
 """Strict JSON checks (RFC 8259) evaluated inside the JVM.
 
-Spark's JSON reader is lenient: it accepts single quotes, NaN and text after
-the value.  The variant parser (``try_parse_json``) is strict about tokens but
-also ignores text after the first value.  Wrapping the text twice closes that
-gap: ``[text]`` must parse as an array of exactly one element and
-``[text,0]`` as an array of exactly two.  Trailing text that starts with ``]``
-fails the second test, trailing text that starts with ``,`` fails the first,
-and anything else fails both.
-
-Known difference from the RFC: the variant parser rejects objects with
-duplicate keys, which the RFC permits.
+Spark's JSON reader is lenient by default: it accepts single quotes, NaN and
+Infinity, and ignores text after the first value.  ``is_strict_json`` turns
+every leniency option off and closes the last gap by wrapping the text twice:
+``[text]`` must parse as an array of exactly one element and ``[text,0]`` as
+an array of exactly two.  Trailing text that starts with ``]`` fails the
+second test, trailing text that starts with ``,`` fails the first, and
+anything else fails both.  Objects with repeated keys are valid, as the RFC
+allows.
+
+The other helpers read text that has already passed ``is_strict_json``.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark JSON reader options that make it reject everything outside RFC 8259.
+STRICT_JSON_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "allowNumericLeadingZeros": "false",
+    "allowUnquotedControlChars": "false",
+    "allowBackslashEscapingAnyCharacter": "false",
+    "allowComments": "false",
+    "allowUnquotedFieldNames": "false",
+    "mode": "PERMISSIVE",
+}
+
 
 def _c(col: "Column | str") -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
 def _wrapped_size(text: Column, suffix: str) -> Column:
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(suffix)))
-    return F.array_size(parsed.try_cast("array<variant>"))
+    wrapped = F.concat(F.lit("["), text, F.lit(suffix))
+    return F.size(F.from_json(wrapped, "array<string>", STRICT_JSON_OPTIONS))
 
 
 def is_strict_json(text: "Column | str") -> Column:
@@ -41,18 +53,19 @@ def json_object_body(text: "Column | str") -> Column:
     return is_strict_json(t) & F.coalesce(t.rlike(r"^[ \t\n\r]*\{"), F.lit(False))
 
 
-def json_array_size(value: Column) -> Column:
-    """Element count of a parsed variant that is an array, null for any other value."""
-    return F.array_size(value.try_cast("array<variant>"))
+def json_array_size(text: "Column | str") -> Column:
+    """Element count of valid JSON text whose value is an array, null for any other value."""
+    return F.json_array_length(_c(text))
 
 
-def first_record_has_key(value: Column, key: str, path: str = "$[0]") -> Column:
-    """True when the object at ``path`` of a parsed variant has ``key``, whatever its value.
+def has_key(text: "Column | str", key: str) -> Column:
+    """True when valid JSON text is an object with ``key``, whatever its value (null included)."""
+    return F.coalesce(F.array_contains(F.json_object_keys(_c(text)), key), F.lit(False))
 
-    A JSON null value counts as present; a missing key, a non-object or a
-    missing element does not.
-    """
-    return F.coalesce(F.variant_get(value, f"{path}.{key}", "variant").isNotNull(), F.lit(False))
+
+def first_record_has_key(text: "Column | str", key: str) -> Column:
+    """True when element 0 of valid JSON array text is an object with ``key``."""
+    return has_key(F.get_json_object(_c(text), "$[0]"), key)
 
 
 def non_blank_lines(text: "Column | str") -> Column:

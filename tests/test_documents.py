@@ -66,6 +66,7 @@ GATE_CASES = [
     (b'[{"puuid":NaN}]', "valid_json"),
     (b'[{"puuid":"\xff"}]', "valid_json"),
     ('[{"puuid":"소환사"}]'.encode(), None),
+    (b'[{"puuid":"a","puuid":"b"}]', None),
 ]
 
 
@@ -98,7 +99,9 @@ def test_lines_layout_gate(spark):
 def test_strict_json_matches_python(spark):
     texts = ['{"a":1}', '{"a":1} x', "{'a':1}", '{"a":NaN}', "[1,2]]", "  [1] \n", "", "[", '{"a":01}',
              '{"a":1}]', '{"a": 1}, 5]', "null", '"x"', "1", "[1,]", "true", "tru", '{"a":[1,{"b":null}]}',
-             '{"a":"\\u00e9"}', "[]", "{}", "-0", "1e400", "[1 2]", '{"a" 1}', "﻿[]"]
+             '{"a":"\\u00e9"}', "[]", "{}", "-0", "1e400", "[1 2]", '{"a" 1}', "﻿[]", '{"a":1,"a":2}',
+             '{"a":"\t"}', '{"a":1}//c', "/*c*/1", "{a:1}", '{"a":Infinity}', '{"a":"\\q"}', '{"a":.5}', '{"a":+1}',
+             "[1,,2]", '{"a":1,}', " ", "0x10"]
 
     def python_valid(t):
         try:
