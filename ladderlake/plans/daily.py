@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderlake.operators.monitoring import run_platforms
-from ladderlake.operators.quality import document_features, verdicts
+from ladderlake.operators.quality import document_features, require_quality, verdicts
 from ladderlake.plans.collect import collect_raw_snapshots, write_raw_snapshots
 from ladderlake.plans.publish import PublishTargets, passing_records, publish
 from ladderlake.sinks.tables import write_parquet
@@ -32,7 +32,14 @@ def daily_ladder_run(
     files: DataFrame,
     targets: PublishTargets,
     layout: str = "lines",
+    block_on_failure: bool = False,
 ) -> DataFrame:
+    """Run one daily cycle; see the module description.
+
+    With ``block_on_failure`` any failing document stops the run before
+    anything is published (the verdicts are still written); otherwise each
+    failing document is held back on its own.
+    """
     fetches = fetches_by_run(payloads)
     records = collect_raw_snapshots(fetches, parse_account_lookups(lookups), leagues)
     raw_dir = f"{targets.root}/raw-data/league_data"
@@ -50,6 +57,8 @@ def daily_ladder_run(
         stored = stored.unionByName(fresh)
     write_parquet(verdicts(expected, document_features(stored)), targets.verdicts)
     judged = spark.read.parquet(targets.verdicts)
+    if block_on_failure:
+        require_quality(judged)
     publish(spark, passing_records(judged, stored), targets)
     return judged.select(
         "path", "run_id", "platform", "layout", "length", "records", "failed_check",
