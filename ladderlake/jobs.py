@@ -115,6 +115,11 @@ def player_lp_history(spark: SparkSession, root: str) -> DataFrame:
     return history.player_lp_history(_snapshots(spark, root))
 
 
+def tier_promotion_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per platform and month: promotions, demotions, entries and exits between consecutive snapshots."""
+    return history.tier_promotion_rates(_snapshots(spark, root))
+
+
 def lp_decay_events(spark: SparkSession, root: str) -> DataFrame:
     """Consecutive appearances where a player lost points without playing any game."""
     return history.lp_decay_events(_snapshots(spark, root))

@@ -125,6 +125,39 @@ def tier_movements(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def tier_promotion_rates(snapshots: DataFrame) -> DataFrame:
+    """Per platform and UTC month (of the later snapshot): how players moved between consecutive snapshots.
+
+    ``promoted`` and ``demoted`` count players present in both snapshots whose
+    highest tier rose or fell, ``held`` those whose tier stayed; ``entered``
+    and ``left`` count players present in only one of the two.  The shares are
+    promoted and demoted players over players present in both.
+    """
+    sequence = snapshot_sequence(snapshots)
+    presence = _paired_presence(snapshots, sequence)
+    both = F.col("cur").isNotNull() & F.col("prev").isNotNull()
+    months = sequence.where(F.col("prev_snapshot_id").isNotNull()).select(
+        "platform", "snapshot_id", month_start("collected_at").alias("month")
+    )
+    counts = (
+        presence.join(months, ["platform", "snapshot_id"])
+        .groupBy("platform", "month")
+        .agg(
+            F.count_if(both & (F.col("cur") > F.col("prev"))).alias("promoted"),
+            F.count_if(both & (F.col("cur") < F.col("prev"))).alias("demoted"),
+            F.count_if(both & (F.col("cur") == F.col("prev"))).alias("held"),
+            F.count_if(F.col("prev").isNull()).alias("entered"),
+            F.count_if(F.col("cur").isNull()).alias("left"),
+        )
+    )
+    stayed = F.col("promoted") + F.col("demoted") + F.col("held")
+    return counts.select(
+        "*",
+        F.try_divide(F.col("promoted").cast("double"), stayed.cast("double")).alias("promotion_share"),
+        F.try_divide(F.col("demoted").cast("double"), stayed.cast("double")).alias("demotion_share"),
+    )
+
+
 def _appearances(snapshots: DataFrame) -> DataFrame:
     """One row per (snapshot, player) with the previous appearance on the same platform.
 
@@ -443,6 +476,33 @@ SELECT platform, count(*) AS snapshots, min(collected_at) AS first_collected_at,
 FROM pos GROUP BY platform
 """
 
+TIER_PROMOTION_RATES_SQL = f"""
+WITH {_POSITIONS_SQL},
+best AS (SELECT platform, snapshot_id, puuid, max({_TIER_SCORE_SQL}) AS score FROM player_snapshots GROUP BY 1, 2, 3),
+pairs AS (SELECT c.platform, c.snapshot_id, p.snapshot_id AS prev_id,
+                 CAST(date_trunc('month', timezone('UTC', c.collected_at)) AS DATE) AS month
+          FROM pos c JOIN pos p ON p.platform = c.platform AND p.position = c.position - 1),
+moves AS (
+  SELECT pr.platform, pr.month, b.score AS cur, p.score AS prev
+  FROM pairs pr JOIN best b ON b.platform = pr.platform AND b.snapshot_id = pr.snapshot_id
+  LEFT JOIN best p ON p.platform = pr.platform AND p.snapshot_id = pr.prev_id AND p.puuid = b.puuid
+  UNION ALL
+  SELECT pr.platform, pr.month, NULL AS cur, p.score AS prev
+  FROM pairs pr JOIN best p ON p.platform = pr.platform AND p.snapshot_id = pr.prev_id
+  WHERE NOT EXISTS (SELECT 1 FROM best b WHERE b.platform = pr.platform AND b.snapshot_id = pr.snapshot_id
+                      AND b.puuid = p.puuid)),
+c AS (
+  SELECT platform, month,
+         count(*) FILTER (WHERE cur > prev) AS promoted, count(*) FILTER (WHERE cur < prev) AS demoted,
+         count(*) FILTER (WHERE cur = prev) AS held, count(*) FILTER (WHERE prev IS NULL) AS entered,
+         count(*) FILTER (WHERE cur IS NULL) AS "left"
+  FROM moves GROUP BY 1, 2)
+SELECT platform, month, promoted, demoted, held, entered, "left",
+       promoted / NULLIF(CAST(promoted + demoted + held AS DOUBLE), 0) AS promotion_share,
+       demoted / NULLIF(CAST(promoted + demoted + held AS DOUBLE), 0) AS demotion_share
+FROM c
+"""
+
 DAILY_TIER_SUMMARY_SQL = """
 WITH d AS (
   SELECT s.*, CAST(timezone(p.time_zone, s.collected_at) AS DATE) AS collected_date

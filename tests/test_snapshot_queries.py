@@ -26,6 +26,7 @@ CASES = [
     (jobs.player_career_summary, history.PLAYER_CAREER_SUMMARY_SQL),
     (jobs.player_streaks, history.PLAYER_STREAKS_SQL),
     (jobs.lp_decay_events, history.LP_DECAY_EVENTS_SQL),
+    (jobs.tier_promotion_rates, history.TIER_PROMOTION_RATES_SQL),
     (jobs.snapshot_freshness, history.SNAPSHOT_FRESHNESS_SQL),
 ]
 
