@@ -17,8 +17,9 @@ from ladderlake.functions import TIER_NAMES, local_date, month_start, tier_score
 from ladderlake.operators.snapshots import summary_measures
 
 
-def _score_to_tier(score: str) -> F.Column:
-    s = F.col(score)
+def _score_to_tier(score: "F.Column | str") -> F.Column:
+    """The tier name of a score from :func:`~ladderlake.functions.tier_score`."""
+    s = F.col(score) if isinstance(score, str) else score
     return F.when(s == 3, F.lit(TIER_NAMES[0])).when(s == 2, F.lit(TIER_NAMES[1])).when(s == 1, F.lit(TIER_NAMES[2]))
 
 
@@ -248,17 +249,12 @@ def player_career_summary(snapshots: DataFrame) -> DataFrame:
             "puuid", "snapshots", "first_seen", "last_seen",
             _score_to_tier("_best.s").alias("best_tier"),
             F.col("_best.lp").alias("peak_points"),
-            _score_to_tier_neg("_latest.s").alias("latest_tier"),
+            _score_to_tier(-F.col("_latest.s")).alias("latest_tier"),
             F.col("_latest.name").alias("latest_summonerName"),
         )
     )
 
 
-def _score_to_tier_neg(col: str) -> F.Column:
-    s = -F.col(col)
-    return F.when(s == 3, F.lit(TIER_NAMES[0])).when(s == 2, F.lit(TIER_NAMES[1])).when(s == 1, F.lit(TIER_NAMES[2]))
-
-
 def player_streaks(snapshots: DataFrame) -> DataFrame:
     """Per player and platform: appearances, the longest run of consecutive snapshots on the ladder,
     and the run still going at the platform's latest snapshot (0 if absent there).
