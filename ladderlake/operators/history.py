@@ -3,11 +3,12 @@
 Snapshots of a platform form a sequence ordered by (collected_at,
 snapshot_id); a snapshot is identified by its platform and snapshot_id, so a
 stray record filed under another platform never joins that platform's
-sequence to a foreign one.  Comparisons between consecutive snapshots never join one
-snapshot's players against the next one's: each player row is emitted once
-for its own snapshot and once, shifted, for the following snapshot, and one
-grouping by (snapshot, player) lines the two up.  That is a single shuffle with
-map-side combining, and a hot snapshot only makes its own groups larger.
+sequence to a foreign one.  Comparisons between consecutive snapshots never
+join one snapshot's players against the next one's: each player row is
+emitted once for its own snapshot and once, shifted, for the following
+snapshot, and one grouping by (snapshot, player) lines the two up.  That is a
+single shuffle with map-side combining, and a hot snapshot only makes its own
+groups larger.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -44,8 +45,9 @@ def snapshot_sequence(snapshots: DataFrame) -> DataFrame:
         F.lag("snapshot_id").over(in_day).alias("_prev_in_day"),
         F.lag("collected_at").over(in_day).alias("_prev_at_in_day"),
         F.lead("snapshot_id").over(in_day).alias("_next_in_day"),
+        F.lead("collected_at").over(in_day).alias("_next_at_in_day"),
     )
-    days = snaps.groupBy("platform", "_day").agg(
+    days = ordered.groupBy("platform", "_day").agg(
         F.min(F.struct("collected_at", "snapshot_id")).alias("_first"),
         F.max(F.struct("collected_at", "snapshot_id")).alias("_last"),
         F.count(F.lit(1)).alias("_n"),
@@ -54,7 +56,7 @@ def snapshot_sequence(snapshots: DataFrame) -> DataFrame:
     links = days.select(
         "platform", "_day",
         F.lag("_last").over(by_day).alias("_prev_day_last"),
-        F.lead("_first").over(by_day)["snapshot_id"].alias("_next_day_first"),
+        F.lead("_first").over(by_day).alias("_next_day_first"),
         F.sum("_n").over(by_day.rowsBetween(Window.unboundedPreceding, -1)).alias("_offset"),
     )
     return ordered.join(links, ["platform", "_day"]).select(
@@ -62,68 +64,78 @@ def snapshot_sequence(snapshots: DataFrame) -> DataFrame:
         (F.coalesce("_offset", F.lit(0)) + F.col("_k")).cast("bigint").alias("position"),
         F.coalesce("_prev_in_day", F.col("_prev_day_last.snapshot_id")).alias("prev_snapshot_id"),
         F.coalesce("_prev_at_in_day", F.col("_prev_day_last.collected_at")).alias("prev_collected_at"),
-        F.coalesce("_next_in_day", "_next_day_first").alias("next_snapshot_id"),
+        F.coalesce("_next_in_day", F.col("_next_day_first.snapshot_id")).alias("next_snapshot_id"),
+        F.coalesce("_next_at_in_day", F.col("_next_day_first.collected_at")).alias("next_collected_at"),
     )
 
 
-def _paired_presence(snapshots: DataFrame, sequence: DataFrame) -> DataFrame:
-    """Per (snapshot, player): best tier score now (cur) and in the previous snapshot (prev).
+def _paired_presence(snapshots: DataFrame) -> DataFrame:
+    """Per (snapshot, player) of every snapshot that has a predecessor on its platform:
+    best tier score now (cur) and in the predecessor (prev), null where absent,
+    with the predecessor's id and the snapshot's time.
 
     Each record is read once and emitted twice: as itself, and as the
-    "previous" side of the platform's next snapshot.  A player absent from
-    one side has null there.
+    "previous" side of the platform's next snapshot.  The snapshot sequence is
+    joined once; every later step works on the grouped rows.
     """
-    nexts = sequence.select("platform", "snapshot_id", "next_snapshot_id")
+    links = snapshot_sequence(snapshots).select(
+        "platform", "snapshot_id", "collected_at", "prev_snapshot_id", "next_snapshot_id", "next_collected_at"
+    )
     rows = snapshots.select("platform", "snapshot_id", "puuid", tier_score().alias("_score")).join(
-        nexts, ["platform", "snapshot_id"], "left"
+        links, ["platform", "snapshot_id"]
     )
     none = F.lit(None).cast("int")
     both = F.array(
-        F.struct(F.col("snapshot_id").alias("target"), F.col("_score").alias("cur"), none.alias("prev")),
-        F.struct(F.col("next_snapshot_id").alias("target"), none.alias("cur"), F.col("_score").alias("prev")),
+        F.struct(
+            F.col("snapshot_id").alias("target"), F.col("collected_at").alias("at"),
+            F.col("prev_snapshot_id").alias("before"), F.col("_score").alias("cur"), none.alias("prev"),
+        ),
+        F.struct(
+            F.col("next_snapshot_id").alias("target"), F.col("next_collected_at").alias("at"),
+            F.col("snapshot_id").alias("before"), none.alias("cur"), F.col("_score").alias("prev"),
+        ),
     )
     return (
         rows.select("platform", "puuid", F.explode(both).alias("x"))
-        .where(F.col("x.target").isNotNull())
+        .where(F.col("x.target").isNotNull() & F.col("x.before").isNotNull())
         .groupBy("platform", F.col("x.target").alias("snapshot_id"), "puuid")
-        .agg(F.max("x.cur").alias("cur"), F.max("x.prev").alias("prev"))
+        .agg(
+            F.max("x.before").alias("prev_snapshot_id"),
+            F.max("x.at").alias("collected_at"),
+            F.max("x.cur").alias("cur"),
+            F.max("x.prev").alias("prev"),
+        )
     )
 
 
 def ladder_churn(snapshots: DataFrame) -> DataFrame:
     """Per snapshot (after the first of its platform): players entered, departed and stayed."""
-    sequence = snapshot_sequence(snapshots)
-    presence = _paired_presence(snapshots, sequence)
     here, before = F.col("cur").isNotNull(), F.col("prev").isNotNull()
-    counts = presence.groupBy("platform", "snapshot_id").agg(
-        F.count_if(here).alias("players"),
-        F.count_if(here & ~before).alias("entered"),
-        F.count_if(~here & before).alias("departed"),
-        F.count_if(here & before).alias("stayed"),
-    )
     return (
-        sequence.where(F.col("prev_snapshot_id").isNotNull())
-        .join(counts, ["platform", "snapshot_id"])
+        _paired_presence(snapshots)
+        .groupBy("platform", "snapshot_id")
+        .agg(
+            F.max("prev_snapshot_id").alias("prev_snapshot_id"),
+            F.count_if(here).alias("players"),
+            F.count_if(here & ~before).alias("entered"),
+            F.count_if(~here & before).alias("departed"),
+            F.count_if(here & before).alias("stayed"),
+        )
         .select("platform", "snapshot_id", "prev_snapshot_id", "players", "entered", "departed", "stayed")
     )
 
 
 def tier_movements(snapshots: DataFrame) -> DataFrame:
     """Players per (from tier, to tier) between consecutive snapshots; null marks off the ladder."""
-    sequence = snapshot_sequence(snapshots)
-    presence = _paired_presence(snapshots, sequence)
-    moves = (
-        presence.select(
-            "platform", "snapshot_id", _score_to_tier("prev").alias("from_tier"), _score_to_tier("cur").alias("to_tier")
+    return (
+        _paired_presence(snapshots)
+        .select(
+            "platform", "snapshot_id", "prev_snapshot_id",
+            _score_to_tier("prev").alias("from_tier"), _score_to_tier("cur").alias("to_tier"),
         )
-        .groupBy("platform", "snapshot_id", "from_tier", "to_tier")
+        .groupBy("platform", "snapshot_id", "prev_snapshot_id", "from_tier", "to_tier")
         .agg(F.count(F.lit(1)).alias("players"))
     )
-    return (
-        sequence.where(F.col("prev_snapshot_id").isNotNull())
-        .join(moves, ["platform", "snapshot_id"])
-        .select("platform", "snapshot_id", "prev_snapshot_id", "from_tier", "to_tier", "players")
-    )
 
 
 def tier_promotion_rates(snapshots: DataFrame) -> DataFrame:
@@ -134,14 +146,10 @@ def tier_promotion_rates(snapshots: DataFrame) -> DataFrame:
     and ``left`` count players present in only one of the two.  The shares are
     promoted and demoted players over players present in both.
     """
-    sequence = snapshot_sequence(snapshots)
-    presence = _paired_presence(snapshots, sequence)
     both = F.col("cur").isNotNull() & F.col("prev").isNotNull()
-    months = sequence.where(F.col("prev_snapshot_id").isNotNull()).select(
-        "platform", "snapshot_id", month_start("collected_at").alias("month")
-    )
     counts = (
-        presence.join(months, ["platform", "snapshot_id"])
+        _paired_presence(snapshots)
+        .withColumn("month", month_start("collected_at"))
         .groupBy("platform", "month")
         .agg(
             F.count_if(both & (F.col("cur") > F.col("prev"))).alias("promoted"),
