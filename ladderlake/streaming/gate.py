@@ -3,8 +3,12 @@
 Each landed object is judged next to its bytes as it arrives (the checks need
 nothing but the document), then joined to the manifest, which is static.
 Verdicts are appended per micro-batch; a document that lands again later
-replaces its earlier verdict.  Passing documents are handed to publishing
-once: a passing path already handed in an earlier batch is not handed again.
+replaces its earlier verdict.
+
+Passing documents are handed to publishing by a second stream chained on the
+verdict output: it keeps the paths already handed in its checkpointed state
+and appends each new passing path once through Spark's exactly-once file
+sink, so every micro-batch costs only its new verdicts.
 """
 
 from dataclasses import dataclass
@@ -38,19 +42,9 @@ class GatePaths:
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
-
-def _handle_batch(spark: SparkSession, paths: GatePaths):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            write_batch(batch, paths.verdicts, batch_id)
-            handed = batches(spark, paths.ready, READY).where(F.col("batch") < batch_id).select("path")
-            passing = batch.where(F.col("failed_check").isNull()).select("path", "layout", "records")
-            write_batch(passing.join(handed, "path", "left_anti"), paths.ready, batch_id)
-        finally:
-            batch.unpersist()
-
-    return handle
+    @property
+    def handoff_checkpoint(self) -> str:
+        return f"{self.root}/_handoff_checkpoint"
 
 
 def stream_snapshot_gate(
@@ -72,7 +66,28 @@ def stream_snapshot_gate(
         .join(manifest.select("path", "layout"), "path")
         .select("path", "layout", *verdict_columns(min_bytes))
     )
-    writer = judged.writeStream.foreachBatch(_handle_batch(spark, paths)).option("checkpointLocation", paths.checkpoint)
+    writer = (
+        judged.writeStream.foreachBatch(lambda batch, batch_id: write_batch(batch, paths.verdicts, batch_id))
+        .option("checkpointLocation", paths.checkpoint)
+    )
+    query = writer.trigger(availableNow=True).start() if available_now else writer.start()
+    if available_now:
+        run_until_caught_up(query)
+        hand_off_passing(spark, paths, available_now=True)
+    return query
+
+
+def hand_off_passing(spark: SparkSession, paths: GatePaths, available_now: bool = True):
+    """Start the stream that hands each passing document to publishing exactly once."""
+    verdicts = spark.readStream.schema(StructType(list(GATE_VERDICT.fields)).add("batch", LongType())).parquet(
+        paths.verdicts
+    )
+    passing = verdicts.where(F.col("failed_check").isNull()).select("path", "layout", "records").dropDuplicates(["path"])
+    writer = (
+        passing.writeStream.format("parquet")
+        .option("path", paths.ready)
+        .option("checkpointLocation", paths.handoff_checkpoint)
+    )
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()
     if available_now:
         run_until_caught_up(query)
@@ -90,5 +105,10 @@ def current_verdicts(spark: SparkSession, manifest: DataFrame, paths: GatePaths)
 
 
 def handed_to_publishing(spark: SparkSession, paths: GatePaths) -> DataFrame:
-    """Passing documents in the order they were handed over (one row each)."""
-    return batches(spark, paths.ready, READY)
+    """Passing documents handed over so far (one row each)."""
+    try:
+        return spark.read.schema(READY).parquet(paths.ready)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return spark.createDataFrame([], READY)
+        raise
