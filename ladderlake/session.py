@@ -9,29 +9,38 @@ on a cluster names shared storage that every executor and the driver can reach.
 import tempfile
 import uuid
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import SparkSession
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session, or None for a Spark Connect session."""
+    try:
+        return spark.sparkContext
+    except PySparkNotImplementedError:
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint directory, setting a local one only when none is set.
 
     On a cluster ``spark.checkpoint.dir`` must point at shared storage; a
     machine-local folder is only chosen for a local-mode session without one.
     """
+    context = _context(spark)
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        current = spark.sparkContext.getCheckpointDir()
-        if not current:
-            spark.sparkContext.setCheckpointDir(configured)
+        if context is not None and not context.getCheckpointDir():
+            context.setCheckpointDir(configured)
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    current = context.getCheckpointDir() if context is not None else None
     if current:
         return current.rstrip("/")
-    master = spark.sparkContext.master or ""
+    master = context.master if context is not None else ""
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running ladder jobs")
     local = tempfile.mkdtemp(prefix="ladderlake-checkpoints-")
-    spark.sparkContext.setCheckpointDir(local)
+    context.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
     return local
 
