@@ -160,3 +160,14 @@ def test_name_history_updates_touched_players_only(spark, tmp_path):
     accounts.update_name_history_table(spark, first, first, path)
     updated = accounts.update_name_history_table(spark, lookups, later, path)
     assert sorted(spark_rows(updated), key=repr) == sorted(spark_rows(accounts.account_name_history(lookups)), key=repr)
+
+
+def test_name_history_absorbs_late_lookups(spark, tmp_path):
+    lookups = parse_account_lookups(read_table(spark, data_root("odd"), "account_lookups"))
+    runs = sorted(r.run_id for r in lookups.select("run_id").distinct().collect())
+    late = lookups.where(F.col("run_id").isin(runs[: len(runs) // 2]))
+    early_landed = lookups.where(~F.col("run_id").isin(runs[: len(runs) // 2]))
+    path = str(tmp_path / "names")
+    accounts.update_name_history_table(spark, early_landed, early_landed, path)
+    updated = accounts.update_name_history_table(spark, lookups, late, path)
+    assert sorted(spark_rows(updated), key=repr) == sorted(spark_rows(accounts.account_name_history(lookups)), key=repr)
