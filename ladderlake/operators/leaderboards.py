@@ -50,11 +50,12 @@ def latest_snapshot_per(snapshots: DataFrame, keys: list) -> DataFrame:
 def current_leaderboards(snapshots: DataFrame, k: int = 5) -> DataFrame:
     """Per platform: the ``k`` entries with the most league points in its most recent snapshot.
 
-    The chosen snapshots are one per platform, a set bounded by the fixed
-    platform list, so the semi join broadcasts it.
+    The chosen snapshots are one per platform value; Spark's adaptive
+    execution measures that set and broadcasts it for the semi join when it
+    is small, as it is for a fixed platform list.
     """
     latest = latest_snapshot_per(snapshots, ["platform"]).select("snapshot_id")
-    current = snapshots.join(F.broadcast(latest), "snapshot_id", "left_semi")
+    current = snapshots.join(latest, "snapshot_id", "left_semi")
     ranked = top_entries(current, "platform", k)
     return ranked.select(
         "platform", "snapshot_id", "position", "tier", "summonerName", "puuid", "leaguePoints",
