@@ -79,9 +79,9 @@ def stream_snapshot_gate(
 
 def hand_off_passing(spark: SparkSession, paths: GatePaths, available_now: bool = True):
     """Start the stream that hands each passing document to publishing exactly once."""
-    verdicts = spark.readStream.schema(StructType(list(GATE_VERDICT.fields)).add("batch", LongType())).parquet(
-        paths.verdicts
-    )
+    # A glob over the batch folders matches nothing, instead of failing, until
+    # the gate has written its first micro-batch.
+    verdicts = spark.readStream.schema(GATE_VERDICT).parquet(f"{paths.verdicts}/batch=*")
     passing = verdicts.where(F.col("failed_check").isNull()).select("path", "layout", "records").dropDuplicates(["path"])
     writer = (
         passing.writeStream.format("parquet")

@@ -97,3 +97,16 @@ def test_stream_gate_late_files_and_handoff(spark, tmp_path):
     handed = [r.path for r in gate.handed_to_publishing(spark, paths).collect()]
     assert len(handed) == len(set(handed))
     assert set(handed) == {p for p, _, _, _, failed in want if failed is None}
+
+
+def test_stream_gate_before_anything_lands(spark, tmp_path):
+    root = data_root("sf0.01")
+    source = tmp_path / "landing"
+    source.mkdir()
+    manifest = read_table(spark, root, "snapshot_manifest")
+    paths = gate.GatePaths(str(tmp_path / "out"))
+    gate.stream_snapshot_gate(spark, str(source), manifest, paths)
+    verdicts = gate.current_verdicts(spark, manifest, paths).collect()
+    assert len(verdicts) == manifest.count()
+    assert all(v.failed_check == "exists" and v.length is None for v in verdicts)
+    assert gate.handed_to_publishing(spark, paths).count() == 0
