@@ -110,3 +110,14 @@ def test_stream_gate_before_anything_lands(spark, tmp_path):
     assert len(verdicts) == manifest.count()
     assert all(v.failed_check == "exists" and v.length is None for v in verdicts)
     assert gate.handed_to_publishing(spark, paths).count() == 0
+
+
+def test_streams_before_anything_lands(spark, tmp_path):
+    source = tmp_path / "landing"
+    source.mkdir()
+    entries = ingest.IngestPaths(str(tmp_path / "ingest"))
+    ingest.ingest_payloads(spark, str(source), entries)
+    assert ingest.current_entries(spark, entries).count() == 0
+    summaries = tier_summary.SummaryPaths(str(tmp_path / "summary"))
+    tier_summary.stream_tier_summary(spark, str(source), summaries)
+    assert tier_summary.current_tier_summaries(spark, summaries).count() == 0
