@@ -218,6 +218,11 @@ def account_name_history(spark: SparkSession, root: str) -> DataFrame:
     return accounts.account_name_history(_lookups(spark, root))
 
 
+def name_change_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Per platform and month: players who changed their display name and how many changes."""
+    return accounts.name_change_frequency(_lookups(spark, root), read_table(spark, root, "ladder_payloads"))
+
+
 def current_names_for_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Every snapshot record with its player's current display name."""
     return accounts.current_names_for_snapshots(_snapshots(spark, root), accounts.latest_accounts(_lookups(spark, root)))

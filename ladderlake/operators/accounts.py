@@ -9,7 +9,8 @@ so merging lookups in any batches, in any order, or twice gives one answer.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ladderlake.functions import display_name
+from ladderlake.functions import display_name, month_start
+from ladderlake.operators.monitoring import run_platforms
 from ladderlake.schemas import ACCOUNTS, NAME_HISTORY
 from ladderlake.sources.responses import ACCOUNT_LOOKUPS_CTE
 
@@ -62,8 +63,8 @@ def upsert_accounts_table(spark: SparkSession, parsed_lookups: DataFrame, path:
     return spark.read.schema(ACCOUNTS).parquet(path)
 
 
-def account_name_history(parsed_lookups: DataFrame) -> DataFrame:
-    """Each player's display names as validity intervals (a type-2 history).
+def _name_versions(parsed_lookups: DataFrame) -> DataFrame:
+    """Per player and version number: the version's first lookup and its lookup count.
 
     A version is a maximal run of consecutive successful lookups with equal
     name and tag (nulls equal, exact comparison).  Lookups are partitioned
@@ -72,7 +73,7 @@ def account_name_history(parsed_lookups: DataFrame) -> DataFrame:
     """
     ok = (
         parsed_lookups.where(F.col("body_ok"))
-        .select("puuid", "lookup_id", "fetched_at", "gameName", "tagLine")
+        .select("puuid", "lookup_id", "run_id", "fetched_at", "gameName", "tagLine")
         .repartition("puuid")
         .distinct()
     )
@@ -82,12 +83,21 @@ def account_name_history(parsed_lookups: DataFrame) -> DataFrame:
     )
     starts = ok.withColumn("_start", F.when(F.lag("lookup_id").over(order).isNull() | ~same, 1).otherwise(0))
     versions = starts.withColumn("_version", F.sum("_start").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    grouped = versions.groupBy("puuid", "_version").agg(
-        F.min(F.struct("fetched_at", "lookup_id", "gameName", "tagLine")).alias("_first"),
+    return versions.groupBy("puuid", "_version").agg(
+        F.min(F.struct("fetched_at", "lookup_id", "run_id", "gameName", "tagLine")).alias("_first"),
         F.count(F.lit(1)).alias("lookups"),
     )
+
+
+def account_name_history(parsed_lookups: DataFrame) -> DataFrame:
+    """Each player's display names as validity intervals (a type-2 history).
+
+    A version is a maximal run of consecutive successful lookups with equal
+    name and tag (nulls equal, exact comparison); a name that returns after
+    another opens a new version.
+    """
     by_version = Window.partitionBy("puuid").orderBy("_version")
-    return grouped.select(
+    return _name_versions(parsed_lookups).select(
         "puuid",
         F.col("_first.gameName").alias("gameName"),
         F.col("_first.tagLine").alias("tagLine"),
@@ -98,6 +108,25 @@ def account_name_history(parsed_lookups: DataFrame) -> DataFrame:
     )
 
 
+def name_change_frequency(parsed_lookups: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Per platform and UTC month: players who changed their display name and how many changes.
+
+    A change is the start of any version after a player's first; it belongs
+    to the month it was first seen and to the platform of the run whose lookup
+    saw it.
+    """
+    changes = (
+        _name_versions(parsed_lookups)
+        .where(F.col("_version") > 1)
+        .select("puuid", F.col("_first.run_id").alias("run_id"), month_start(F.col("_first.fetched_at")).alias("month"))
+    )
+    return (
+        changes.join(run_platforms(payloads), "run_id", "left")
+        .groupBy("platform", "month")
+        .agg(F.count_distinct("puuid").alias("players_renamed"), F.count(F.lit(1)).alias("name_changes"))
+    )
+
+
 def update_name_history(history: DataFrame, parsed_lookups: DataFrame, batch: DataFrame) -> DataFrame:
     """The name history after a batch of lookups lands.
 
@@ -175,6 +204,21 @@ SELECT puuid, gameName, tagLine, valid_from,
 FROM g
 """
 
+NAME_CHANGE_FREQUENCY_SQL = f"""
+WITH {ACCOUNT_LOOKUPS_CTE},
+s AS (SELECT *, CASE WHEN lag(lookup_id) OVER w IS NULL
+                       OR NOT (lag(gameName) OVER w IS NOT DISTINCT FROM gameName
+                               AND lag(tagLine) OVER w IS NOT DISTINCT FROM tagLine) THEN 1 ELSE 0 END AS st
+      FROM acc WHERE ok WINDOW w AS (PARTITION BY puuid ORDER BY fetched_at, lookup_id)),
+v AS (SELECT *, sum(st) OVER (PARTITION BY puuid ORDER BY fetched_at, lookup_id ROWS UNBOUNDED PRECEDING) AS ver FROM s),
+g AS (SELECT puuid, ver, arg_min(run_id, (fetched_at, lookup_id)) AS run_id, min(fetched_at) AS first_at
+      FROM v GROUP BY 1, 2),
+r AS (SELECT DISTINCT run_id, platform FROM ladder_payloads)
+SELECT r.platform, CAST(date_trunc('month', timezone('UTC', g.first_at)) AS DATE) AS month,
+       count(DISTINCT g.puuid) AS players_renamed, count(*) AS name_changes
+FROM g LEFT JOIN r USING (run_id) WHERE g.ver > 1 GROUP BY 1, 2
+"""
+
 CURRENT_NAMES_FOR_SNAPSHOTS_SQL = f"""
 WITH cur AS ({UPSERT_ACCOUNTS_SQL}),
 n AS (SELECT puuid, CASE WHEN gameName <> '' AND tagLine <> '' THEN gameName || '#' || tagLine END AS current_name FROM cur)

@@ -19,6 +19,7 @@ CASES = [
     (jobs.upsert_accounts, accounts.UPSERT_ACCOUNTS_SQL),
     (jobs.account_name_history, accounts.ACCOUNT_NAME_HISTORY_SQL),
     (jobs.current_names_for_snapshots, accounts.CURRENT_NAMES_FOR_SNAPSHOTS_SQL),
+    (jobs.name_change_frequency, accounts.NAME_CHANGE_FREQUENCY_SQL),
     (jobs.landing_delays, monitoring.LANDING_DELAYS_SQL),
     (jobs.lookup_failure_rates, monitoring.LOOKUP_FAILURE_RATES_SQL),
     (jobs.rate_limit_report, monitoring.RATE_LIMIT_REPORT_SQL),
