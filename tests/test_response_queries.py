@@ -36,3 +36,11 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert_same_rows(job(spark, root), duck(root), sql)
+
+
+def test_name_changes_at_larger_scale(spark):
+    from tests.oracle import data_root
+
+    root = data_root("sf0.1")
+    assert assert_same_rows(jobs.name_change_frequency(spark, root), duck(root), accounts.NAME_CHANGE_FREQUENCY_SQL) > 0
+    assert assert_same_rows(jobs.account_name_history(spark, root), duck(root), accounts.ACCOUNT_NAME_HISTORY_SQL) > 0
