@@ -18,7 +18,8 @@ BATCH_JOBS = [
     jobs.current_names_for_snapshots, jobs.landing_delays, jobs.lookup_failure_rates, jobs.rate_limit_report,
     jobs.run_tier_summary, jobs.run_tier_distribution, jobs.collection_counts, jobs.failed_lookups,
     jobs.scan_file_sizes, jobs.scan_documents, jobs.unexpected_snapshot_files, jobs.check_snapshot_quality,
-    jobs.gate_failure_summary, jobs.read_snapshot_records,
+    jobs.gate_failure_summary, jobs.read_snapshot_records, jobs.player_streaks, jobs.snapshot_freshness,
+    jobs.lp_decay_events, jobs.tier_promotion_rates, jobs.name_change_frequency,
 ]
 
 
