@@ -14,9 +14,8 @@ import codecs
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
-import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderlake.llm.sharing import share
@@ -24,7 +23,9 @@ from ladderlake.llm.sharing import share
 #: Splits text into the pieces that are encoded separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: What one task keeps at most; beyond that it starts afresh.
-MAX_PIECES, MAX_TRANSITIONS = 1_000_000, 2_000_000
+MAX_PIECES, MAX_TRANSITIONS = 300_000, 500_000
+#: Texts whose results are handed on together, which bounds a task's memory.
+ROWS = 256
 
 
 class Pieces(dict):
@@ -152,38 +153,24 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def encoder(spark: SparkSession, tokenizer: Tokenizer):
-    """Column function from text to ids, four little-endian bytes each; null is read as empty."""
-    shared = share(spark, tokenizer)
-
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        shared().prepare()
-        for texts in batches:
-            yield pd.Series([shared().encode(text or "") for text in texts], dtype=object)
-
-    return encode
-
-
-def decoder(spark: SparkSession, tokenizer: Tokenizer):
-    """Column function from ids, as written by ``encoder``, back to text."""
-    shared = share(spark, tokenizer)
-
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        shared().prepare()
-        for column in batches:
-            yield pd.Series(["".join(shared().decode(memoryview(ids).cast("I"))) for ids in column], dtype=object)
-
-    return decode
-
-
 def encode_documents(documents: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
     """``documents`` with ``ids`` and with ``decoded``, the text read back from the ids.
 
-    A null text has no ids and is read back as empty; repeated rows each get a
-    result; other columns pass through.
+    ``ids`` holds four little-endian bytes for each token.  A null text has no
+    ids and is read back as empty; repeated rows each get a result; other
+    columns pass through.
     """
-    spark, tokenizer = documents.sparkSession, Tokenizer(ranks)
-    encoded = documents.withColumn("ids", encoder(spark, tokenizer)(F.col(text)))
-    return encoded.withColumn("decoded", decoder(spark, tokenizer)(F.col("ids")))
+    shared = share(documents.sparkSession, Tokenizer(ranks))
+
+    @F.pandas_udf("ids binary, decoded string")
+    def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        tokenizer = shared()
+        tokenizer.prepare()
+        for texts in batches:
+            for at in range(0, len(texts), ROWS):
+                ids = [tokenizer.encode(value or "") for value in texts.iloc[at : at + ROWS]]
+                decoded = ["".join(tokenizer.decode(memoryview(row).cast("I"))) for row in ids]
+                yield pd.DataFrame({"ids": ids, "decoded": decoded})
+
+    kept = [F.col(f"`{name}`") for name in documents.columns if name not in ("ids", "decoded")]
+    return documents.withColumn("_coded", code(F.col(text))).select(*kept, "_coded.*")
