@@ -18,7 +18,7 @@ from ladderlake.llm.words import compute_once, words
 MIN_WORDS = 8
 #: Words at either end, at most half of the shortest line.
 END_WORDS = 4
-_PRIME = F.lit((1 << 61) - 1)
+_PRIME = (1 << 61) - 1
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -34,19 +34,19 @@ def _variant_keys(hashes: Column) -> Column:
     A key is the sum of the hashes of neighbouring words, so a variant's key
     follows from the line's in a few steps, however long the line is.
     """
-    pair = lambda a, b: F.pmod(F.xxhash64(a, b), _PRIME)
+    pair = lambda a, b: F.pmod(F.xxhash64(a, b), F.lit(_PRIME))
     edge = F.array(F.lit(0).cast("long"))
 
     def keys(padded: Column) -> Column:
         n = F.size(padded)
         pairs = F.zip_with(F.slice(padded, 1, n - 1), F.slice(padded, 2, n), pair)
-        total = F.aggregate(pairs, F.lit(0).cast("long"), lambda done, p: F.pmod(done + p, _PRIME))
+        total = F.aggregate(pairs, F.lit(0).cast("long"), lambda done, p: F.pmod(done + p, F.lit(_PRIME)))
         without = lambda whole, word, i: F.pmod(
             whole
             - pair(F.get(padded, i), word)
             - pair(word, F.get(padded, i + 2))
             + pair(F.get(padded, i), F.get(padded, i + 2)),
-            _PRIME,
+            F.lit(_PRIME),
         )
         return compute_once(
             total,
