@@ -64,13 +64,18 @@ def has_key(text: "Column | str", key: str) -> Column:
 
 
 def first_record_has_key(text: "Column | str", key: str) -> Column:
-    """True when element 0 of valid JSON array text is an object with ``key``."""
-    return has_key(F.get_json_object(_c(text), "$[0]"), key)
+    """True when element 0 of valid JSON array text is an object with ``key``.
+
+    Extracting the element drops the quotes of a string, so the text itself
+    must show that the element is an object.
+    """
+    starts_with_object = F.coalesce(_c(text).rlike(r"^[ \t\n\r]*\[[ \t\n\r]*\{"), F.lit(False))
+    return starts_with_object & has_key(F.get_json_object(_c(text), "$[0]"), key)
 
 
 def non_blank_lines(text: "Column | str") -> Column:
     """The lines of ``text`` that hold more than white space, in order."""
-    return F.filter(F.split(_c(text), "\n"), lambda line: ~line.rlike(r"^[ \t\r]*$"))
+    return F.filter(F.split(_c(text), "\n"), lambda line: ~line.rlike(r"^[ \t\r]*\z"))
 
 
 def parse_payload(text: "Column | str", schema, require_valid: bool = True) -> Column:

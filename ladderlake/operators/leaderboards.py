@@ -54,8 +54,8 @@ def current_leaderboards(snapshots: DataFrame, k: int = 5) -> DataFrame:
     execution measures that set and broadcasts it for the semi join when it
     is small, as it is for a fixed platform list.
     """
-    latest = latest_snapshot_per(snapshots, ["platform"]).select("snapshot_id")
-    current = snapshots.join(latest, "snapshot_id", "left_semi")
+    latest = latest_snapshot_per(snapshots, ["platform"])
+    current = snapshots.join(latest, ["platform", "snapshot_id"], "left_semi")
     ranked = top_entries(current, "platform", k)
     return ranked.select(
         "platform", "snapshot_id", "position", "tier", "summonerName", "puuid", "leaguePoints",

@@ -1,16 +1,18 @@
 """The daily entry point: collect, write raw documents, gate, then publish.
 
 1. Collect raw records per run from landed responses and lookups.
-2. Write one raw document per run; an empty collection writes nothing, and a
-   run without records keeps its earlier document.
+2. Write one raw document per run; an empty collection writes nothing, and
+   earlier documents are then judged and published again.
 3. Judge every expected document (the landed manifest plus the documents just
    written) with the quality gate and write the verdicts as a table, which
    publishing then reads.
-4. Publish only documents that pass; a failing document publishes nothing.
+4. Publish only documents that pass; if none does, published tables stay as
+   they are.
 
 Returns one row per judged document with its verdict and whether it was published.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,14 @@ from ladderlake.sources.documents import list_objects
 from ladderlake.sources.responses import fetches_by_run, parse_account_lookups
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether an earlier run has left documents under ``path``."""
+    try:
+        return not spark.read.format("text").load(path).isEmpty()
+    except AnalysisException:
+        return False
+
+
 def daily_ladder_run(
     spark: SparkSession,
     payloads: DataFrame,
@@ -46,7 +56,7 @@ def daily_ladder_run(
     wrote = write_raw_snapshots(spark, records, raw_dir, layout=layout)
     expected = manifest.select("path", "run_id", "platform", "layout")
     stored = files.select("path", "modificationTime", "length", "content")
-    if wrote:
+    if wrote or _exists(spark, raw_dir):
         fresh = list_objects(spark, raw_dir)
         fresh_expected = (
             fresh.select("path", F.regexp_extract("path", r"/doc=(-?\d+)/", 1).cast("bigint").alias("run_id"))
@@ -59,7 +69,8 @@ def daily_ladder_run(
     judged = spark.read.parquet(targets.verdicts)
     if block_on_failure:
         require_quality(judged)
-    publish(spark, passing_records(judged, stored), targets)
+    if not judged.where(F.col("failed_check").isNull()).isEmpty():
+        publish(spark, passing_records(judged, stored), targets)
     return judged.select(
         "path", "run_id", "platform", "layout", "length", "records", "failed_check",
         F.col("failed_check").isNull().alias("published"),

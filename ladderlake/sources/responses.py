@@ -32,9 +32,12 @@ def parse_league_payloads(payloads: DataFrame, keep_invalid_body: bool = False)
         body_valid=valid,
     )
     parsed = F.from_json(F.col("body"), LEAGUE_BODY)["entries"]
+    # One element that is no object voids the typed array; the others are then parsed one by one.
+    texts = F.from_json(F.col("body"), "struct<entries:array<string>>")["entries"]
+    one_by_one = F.transform(texts, lambda e: F.coalesce(F.from_json(e, LADDER_ENTRY), F.from_json(F.lit("{}"), LADDER_ENTRY)))
     entries = F.when(
         (F.col("status") == 200) & F.col("body_valid"),
-        F.coalesce(parsed, F.array().cast(ArrayType(LADDER_ENTRY))),
+        F.coalesce(parsed, one_by_one, F.array().cast(ArrayType(LADDER_ENTRY))),
     )
     parsed_rows = evaluate_once(checked, entries=entries)
     if keep_invalid_body:

@@ -165,7 +165,7 @@ def test_documents_are_bounded_and_replaced(spark, tmp_path):
     for d in docs:
         with open(d, encoding="utf-8") as fh:
             records = json.load(fh)
-        assert len(records) <= 15
+        assert len(records) <= 10
         assert all("points" in r for r in records)
     text = open([d for d in docs if "doc=2" in d][0], encoding="utf-8").read()
     assert "소환사#KR1" in text
@@ -184,3 +184,21 @@ def test_read_records_fails_on_unparsable_document(spark):
     files = spark.createDataFrame([("d", None, len(content), bytearray(content))], SNAPSHOT_FILES)
     with pytest.raises(Exception):
         read_snapshot_records(manifest, files).collect()
+
+
+@pytest.mark.parametrize("layout", ["lines", "array"])
+def test_rewriting_a_group_leaves_none_of_its_old_records(spark, tmp_path, layout):
+    # Made-up records, twelve of them equal.
+    rows = [(1, f"n{max(i, 11)}") for i in range(25)]
+    df = spark.createDataFrame(rows, "g bigint, name string")
+    path = str(tmp_path / "docs")
+    write_documents(df, path, "g", layout=layout, max_records=10, replace="touched")
+    assert read_documents(spark, path, df.schema, layout=layout).count() == 25
+    if layout == "array":
+        for folder, _, files in os.walk(path):
+            for name in files:
+                if name.startswith("part-"):
+                    with open(os.path.join(folder, name), encoding="utf-8") as document:
+                        assert len(json.load(document)) <= 10
+    write_documents(df.limit(5), path, "g", layout=layout, max_records=10, replace="touched")
+    assert read_documents(spark, path, df.schema, layout=layout).count() == 5
