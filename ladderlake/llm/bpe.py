@@ -13,17 +13,17 @@ import base64
 import codecs
 from collections.abc import Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from ladderlake.llm.sharing import share
 
 #: Splits text into the pieces that are encoded separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: What one task keeps at most; beyond that it starts afresh.
-MAX_PIECES, MAX_TRANSITIONS = 300_000, 500_000
+MAX_PIECES, MAX_TRANSITIONS = 250_000, 450_000
 #: Texts whose results are handed on together, which bounds a task's memory.
 ROWS = 256
 
@@ -161,16 +161,17 @@ def encode_documents(documents: DataFrame, ranks: dict[bytes, int], text: str =
     columns pass through.
     """
     shared = share(documents.sparkSession, Tokenizer(ranks))
+    rest = documents.drop("ids", "decoded")
 
-    @F.pandas_udf("ids binary, decoded string")
-    def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = shared()
         tokenizer.prepare()
-        for texts in batches:
-            for at in range(0, len(texts), ROWS):
-                ids = [tokenizer.encode(value or "") for value in texts.iloc[at : at + ROWS]]
+        for batch in batches:
+            for at in range(0, len(batch), ROWS):
+                part = batch.slice(at, ROWS)
+                ids = [tokenizer.encode(value.as_py() or "") for value in part.column(text)]
                 decoded = ["".join(tokenizer.decode(memoryview(row).cast("I"))) for row in ids]
-                yield pd.DataFrame({"ids": ids, "decoded": decoded})
+                yield part.append_column("ids", pa.array(ids, pa.binary())).append_column("decoded", pa.array(decoded, pa.string()))
 
-    kept = [F.col(f"`{name}`") for name in documents.columns if name not in ("ids", "decoded")]
-    return documents.withColumn("_coded", code(F.col(text))).select(*kept, "_coded.*")
+    schema = StructType([*rest.schema.fields, StructField("ids", BinaryType()), StructField("decoded", StringType())])
+    return rest.mapInArrow(code, schema)
