@@ -23,7 +23,7 @@ from ladderlake.llm.sharing import share
 #: Splits text into the pieces that are encoded separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: What one task keeps at most; beyond that it starts afresh.
-MAX_PIECES, MAX_TRANSITIONS = 250_000, 450_000
+MAX_PIECES, MAX_TRANSITIONS = 400_000, 700_000
 #: Texts whose results are handed on together, which bounds a task's memory.
 ROWS = 256
 
