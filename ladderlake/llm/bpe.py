@@ -26,6 +26,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 MAX_PIECES, MAX_TRANSITIONS = 400_000, 700_000
 #: Texts whose results are handed on together, which bounds a task's memory.
 ROWS = 256
+#: A rank above all others, for what does not merge.
+NEVER = 1 << 31
+BYTES = [bytes((byte,)) for byte in range(256)]
 
 
 class Pieces(dict):
@@ -49,72 +52,104 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.prefixes = {token[:k] for token in ranks for k in range(1, len(token))}
-        self.fits: dict[tuple[bytes, bytes], bool] = {}
+        #: Parts at the left and at the right edge of tokens, see ``edge``.
+        self.edges: tuple[dict, dict] = {}, {}
         self.reset()
 
     def reset(self) -> None:
+        self.fits: dict[tuple[bytes, bytes], bool] = {}
         #: A reading is the bytes since its last token, that token, and ids not yet emitted.
         start = ((b"", b"", b""),)
         self.states = {start: 0}
         self.readings = [start]
-        self.steps: list[dict[int, tuple[int, bytes]]] = [{}]
-        self.rest = [b""]
-        self.transitions = 0
+        #: Next state and emitted ids by 256 * state + byte.
+        self.steps: dict[int, tuple[int, bytes]] = {}
 
-    def merge(self, data: bytes) -> list[bytes]:
-        """Encoding of a few bytes by merging the lowest-ranked neighbours until none merge."""
+    def merge(self, data: bytes, least: int = 1) -> list[bytes]:
+        """Parts of a few bytes after merging the lowest-ranked neighbours until ``least`` are left or none merge."""
         parts = [data[k : k + 1] for k in range(len(data))]
-        while len(parts) > 1:
-            ranked = [(self.ranks.get(a + b, 1 << 31), k) for k, (a, b) in enumerate(zip(parts, parts[1:]))]
+        while len(parts) > least:
+            ranked = [(self.ranks.get(a + b, NEVER), k) for k, (a, b) in enumerate(zip(parts, parts[1:]))]
             rank, k = min(ranked)
-            if rank == 1 << 31:
+            if rank == NEVER:
                 break
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
         return parts
 
+    def edge(self, token: bytes, side: int) -> list[tuple[bytes, int]]:
+        """Parts that stand at one edge of ``token`` while it is merged, the last first, and when each is merged.
+
+        ``side`` is 0 for the left edge and -1 for the right one.  Of equal
+        merges the leftmost comes first, so a part at the left edge can still
+        join what precedes it at the rank of its own merge.
+        """
+        known = self.edges[side].get(token)
+        if known is None:
+            known = [(token, NEVER)]
+            if len(token) > 1:
+                (half, _), *inner = self.edge(self.merge(token, 2)[side], side)
+                known += [(half, self.ranks[token] + (side == 0)), *inner]
+            self.edges[side][token] = known
+        return known
+
     def follows(self, token: bytes, last: bytes) -> bool:
-        """Whether ``last`` and ``token`` can stand side by side in an encoding."""
+        """Whether ``last`` and ``token`` can stand side by side in an encoding.
+
+        They cannot if parts at their common border merge with each other
+        before both have merged into their own tokens.
+        """
         known = self.fits.get((last, token))
         if known is None:
-            known = self.merge(last + token) == ([last, token] if last else [token])
+            if last:
+                known = self.follows(token, b"") and not any(
+                    self.ranks.get(left + right, NEVER) < min(left_until, right_until)
+                    for left, left_until in self.edge(last, -1)
+                    for right, right_until in self.edge(token, 0)
+                )
+            else:
+                known = self.merge(token) == [token]
             self.fits[last, token] = known
         return known
 
     def step(self, state: int, byte: int) -> tuple[int, bytes]:
         """Next state and emitted ids after ``byte``, kept for the next time."""
-        open_readings, boundary = [], None
+        open_readings, boundary, added = [], None, BYTES[byte]
         for begun, last, pending in self.readings[state]:
-            token = begun + bytes((byte,))
+            token = begun + added
             if token in self.prefixes:
                 open_readings.append((token, last, pending))
             if boundary is None and token in self.ranks and self.follows(token, last):
                 boundary = b"", token, pending + self.ranks[token].to_bytes(4, "little")
         open_readings.append(boundary)
-        agreed = min(len(pending) for _, _, pending in open_readings)
-        while agreed and len({pending[:agreed] for _, _, pending in open_readings}) > 1:
-            agreed -= 4
-        emitted = boundary[2][:agreed]
-        readings = tuple((begun, last, pending[agreed:]) for begun, last, pending in open_readings)
+        # The first and the last in order agree only on what all agree on.
+        emitted = boundary[2]
+        if len(open_readings) > 1:
+            waiting = [pending for _, _, pending in open_readings]
+            low, high = min(waiting), max(waiting)
+            agreed = len(low) // 4 * 4
+            while low[:agreed] != high[:agreed]:
+                agreed -= 4
+            emitted = low[:agreed]
+        if emitted:
+            open_readings = [(begun, last, pending[len(emitted) :]) for begun, last, pending in open_readings]
+        readings = tuple(open_readings)
         target = self.states.setdefault(readings, len(self.readings))
         if target == len(self.readings):
             self.readings.append(readings)
-            self.steps.append({})
-            self.rest.append(readings[-1][2])
-        self.steps[state][byte] = target, emitted
-        self.transitions += 1
-        return target, emitted
+        self.steps[256 * state + byte] = found = target, emitted
+        return found
 
     def encode(self, data: bytes) -> bytes:
         """Ids of ``data``, four little-endian bytes each."""
-        if self.transitions > MAX_TRANSITIONS:
+        if len(self.steps) > MAX_TRANSITIONS:
             self.reset()
-            self.fits.clear()
-        state, out = 0, []
+        state, out, known = 0, [], self.steps.get
         for byte in data:
-            state, emitted = self.steps[state].get(byte) or self.step(state, byte)
+            state, emitted = known(256 * state + byte) or self.step(state, byte)
             if emitted:
                 out.append(emitted)
-        out.append(self.rest[state])
+        # The reading that ends here is the last one of its state.
+        out.append(self.readings[state][-1][2])
         return b"".join(out)
 
 
