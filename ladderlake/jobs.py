@@ -2,14 +2,15 @@
 
 Each function takes a SparkSession and the root folder holding the landed
 tables (``<root>/<table>.parquet``) and returns the job's result as a
-DataFrame.  Jobs that must write (documents, published tables, streams) put
-their output in a fresh folder under the session's checkpoint directory and
-return what they wrote, read back.
+DataFrame.  Jobs that must write (documents, published tables, streams) keep
+their output at ``target`` and go on from what earlier runs left there; without
+a target they use a fresh folder under the session's checkpoint directory.
+They return what is stored, read back.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ladderlake.operators import accounts, entries, history, leaderboards, monitoring, quality, quantiles, snapshots
+from ladderlake.operators import accounts, entries, history, leaderboards, monitoring, quality, quantiles, snapshots, trends
 from ladderlake.plans import collect, daily, publish
 from ladderlake.schemas import PLAYER_SNAPSHOTS
 from ladderlake.session import fresh_dir
@@ -75,6 +76,16 @@ def current_leaderboards(spark: SparkSession, root: str) -> DataFrame:
     return leaderboards.current_leaderboards(_snapshots(spark, root))
 
 
+def tier_cutoff_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Per platform and tier: trend of the points needed to appear there, projected a week ahead."""
+    return trends.tier_cutoff_trends(_snapshots(spark, root))
+
+
+def shared_display_names(spark: SparkSession, root: str) -> DataFrame:
+    """Display names that several players have had, and in how many snapshots at once."""
+    return accounts.shared_display_names(_snapshots(spark, root))
+
+
 def lp_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Exact league-point percentiles per platform and tier."""
     return quantiles.lp_quantiles(_snapshots(spark, root))
@@ -208,14 +219,15 @@ def rate_limit_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def upsert_accounts(spark: SparkSession, root: str) -> DataFrame:
-    """Merge all landed lookups into a fresh accounts table and return it."""
-    return accounts.upsert_accounts_table(spark, _lookups(spark, root), fresh_dir(spark, "accounts"))
+def upsert_accounts(spark: SparkSession, root: str, target: "str | None" = None) -> DataFrame:
+    """Merge all landed lookups into the accounts table and return it."""
+    return accounts.upsert_accounts_table(spark, _lookups(spark, root), target or fresh_dir(spark, "accounts"))
 
 
-def account_name_history(spark: SparkSession, root: str) -> DataFrame:
-    """Each player's display names as validity intervals."""
-    return accounts.account_name_history(_lookups(spark, root))
+def account_name_history(spark: SparkSession, root: str, target: "str | None" = None) -> DataFrame:
+    """Bring the table of each player's display names, as validity intervals, up to date and return it."""
+    lookups = _lookups(spark, root)
+    return accounts.update_name_history_table(spark, lookups, lookups, target or fresh_dir(spark, "name-history"))
 
 
 def name_change_frequency(spark: SparkSession, root: str) -> DataFrame:
@@ -232,9 +244,9 @@ def _collected(spark: SparkSession, root: str) -> DataFrame:
     return collect.collect_raw_snapshots(_run_fetches(spark, root), _lookups(spark, root), read_table(spark, root, "leagues"))
 
 
-def collect_raw_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """Collect each run's raw records, write one document per run into a fresh folder, and read them back."""
-    path = fresh_dir(spark, "raw-snapshots")
+def collect_raw_snapshots(spark: SparkSession, root: str, target: "str | None" = None) -> DataFrame:
+    """Collect each run's raw records, write one document per run into the target, and read them back."""
+    path = target or fresh_dir(spark, "raw-snapshots")
     if not collect.write_raw_snapshots(spark, _collected(spark, root), path):
         return spark.createDataFrame([], collect.RAW_SNAPSHOT)
     return collect.read_raw_snapshots(spark, path)
@@ -301,27 +313,31 @@ def read_snapshot_records(spark: SparkSession, root: str) -> DataFrame:
     return publish.read_snapshot_records(_manifest(spark, root), _files(spark, root))
 
 
-def process_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """Gate and publish the landed documents into a fresh output folder; returns the processed players."""
-    targets = publish.PublishTargets(root=fresh_dir(spark, "publish"))
+def process_snapshots(
+    spark: SparkSession, root: str, target: "str | None" = None, serving_url: "str | None" = None
+) -> DataFrame:
+    """Gate and publish the landed documents into the target; returns the processed players."""
+    targets = publish.PublishTargets(target or fresh_dir(spark, "publish"), jdbc_url=serving_url)
     return publish.process_snapshots(spark, _manifest(spark, root), _files(spark, root), targets)
 
 
-def write_snapshots(spark: SparkSession, root: str, layout: str = "lines") -> DataFrame:
-    """Write every snapshot as a JSON document into a fresh folder and read the documents back."""
-    path = fresh_dir(spark, "snapshots")
+def write_snapshots(spark: SparkSession, root: str, target: "str | None" = None, layout: str = "lines") -> DataFrame:
+    """Write every snapshot as a JSON document into the target and read the documents back."""
+    path = target or fresh_dir(spark, "snapshots")
     document_sink.write_documents(_snapshots(spark, root), path, "snapshot_id", layout=layout)
     return document_sink.read_documents(spark, path, PLAYER_SNAPSHOTS, layout=layout)
 
 
-def backfill_tier_summaries(spark: SparkSession, root: str) -> DataFrame:
-    """Recompute all tier summaries into a fresh table partitioned by platform and date."""
-    return publish.backfill_tier_summaries(spark, _snapshots(spark, root), fresh_dir(spark, "tier-summaries"))
+def backfill_tier_summaries(spark: SparkSession, root: str, target: "str | None" = None) -> DataFrame:
+    """Recompute all tier summaries into a table partitioned by platform and date."""
+    return publish.backfill_tier_summaries(spark, _snapshots(spark, root), target or fresh_dir(spark, "tier-summaries"))
 
 
-def daily_ladder_run(spark: SparkSession, root: str) -> DataFrame:
-    """Collect, gate and publish into a fresh output folder; returns the per-document report."""
-    targets = publish.PublishTargets(root=fresh_dir(spark, "daily"))
+def daily_ladder_run(
+    spark: SparkSession, root: str, target: "str | None" = None, serving_url: "str | None" = None
+) -> DataFrame:
+    """Collect, gate and publish into the target; returns the per-document report."""
+    targets = publish.PublishTargets(target or fresh_dir(spark, "daily"), jdbc_url=serving_url)
     return daily.daily_ladder_run(
         spark,
         read_table(spark, root, "ladder_payloads"),
@@ -333,23 +349,23 @@ def daily_ladder_run(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def ingest_payloads_incremental(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the landed league responses into a fresh entries table; returns the entries ingested."""
-    paths = ingest_stream.IngestPaths(fresh_dir(spark, "ingest"))
+def ingest_payloads_incremental(spark: SparkSession, root: str, target: "str | None" = None) -> DataFrame:
+    """Stream the landed league responses into the entries table; returns the entries ingested."""
+    paths = ingest_stream.IngestPaths(target or fresh_dir(spark, "ingest"))
     ingest_stream.ingest_payloads(spark, stream_source(root, "ladder_payloads"), paths)
     return ingest_stream.current_entries(spark, paths)
 
 
-def stream_tier_summary(spark: SparkSession, root: str) -> DataFrame:
+def stream_tier_summary(spark: SparkSession, root: str, target: "str | None" = None) -> DataFrame:
     """Stream the snapshot records into per-snapshot tier summaries; returns the current summaries."""
-    paths = summary_stream.SummaryPaths(fresh_dir(spark, "stream-summary"))
+    paths = summary_stream.SummaryPaths(target or fresh_dir(spark, "stream-summary"))
     summary_stream.stream_tier_summary(spark, stream_source(root, "player_snapshots"), paths)
     return summary_stream.current_tier_summaries(spark, paths)
 
 
-def stream_snapshot_gate(spark: SparkSession, root: str) -> DataFrame:
+def stream_snapshot_gate(spark: SparkSession, root: str, target: "str | None" = None) -> DataFrame:
     """Stream the stored objects through the gate against the manifest; returns the current verdicts."""
-    paths = gate_stream.GatePaths(fresh_dir(spark, "stream-gate"))
+    paths = gate_stream.GatePaths(target or fresh_dir(spark, "stream-gate"))
     manifest = _manifest(spark, root)
     gate_stream.stream_snapshot_gate(spark, stream_source(root, "snapshot_files"), manifest, paths)
     return gate_stream.current_verdicts(spark, manifest, paths)

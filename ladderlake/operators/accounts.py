@@ -6,14 +6,20 @@ is a ``max`` over structs, which is associative, commutative and idempotent,
 so merging lookups in any batches, in any order, or twice gives one answer.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ladderlake.functions import display_name, month_start
 from ladderlake.operators.monitoring import run_platforms
 from ladderlake.schemas import ACCOUNTS, NAME_HISTORY
+from ladderlake.sinks.tables import write_parquet
 from ladderlake.sources.responses import ACCOUNT_LOOKUPS_CTE
 
+#: Player tables are stored in this many parts by the hash of the player id; fixed for the life of a table.
+BUCKETS = 32
+
 
 def _latest(candidates: DataFrame) -> DataFrame:
     newest = F.max(F.struct("fetched_at", "lookup_id", "gameName", "tagLine")).alias("_n")
@@ -44,23 +50,47 @@ def merge_accounts(accounts: "DataFrame | None", parsed_lookups: DataFrame) -> D
     return _latest(accounts.select("puuid", "fetched_at", "lookup_id", "gameName", "tagLine").unionByName(batch))
 
 
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("puuid"), F.lit(BUCKETS)).cast("int")
+
+
+def _stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The player table at ``path`` with its ``bucket`` column, empty when there is none yet."""
+    bucketed = StructType([*schema.fields, StructField("bucket", IntegerType())])
+    try:
+        return spark.read.schema(bucketed).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], bucketed)
+
+
+def _touched(table: DataFrame, parsed_lookups: DataFrame) -> DataFrame:
+    """The rows of ``table`` in buckets where the lookups name a player."""
+    buckets = parsed_lookups.where(F.col("body_ok")).select(_bucket().alias("bucket")).distinct()
+    return table.join(F.broadcast(buckets), "bucket", "left_semi").drop("bucket")
+
+
+def _replace_buckets(spark: SparkSession, rows: DataFrame, path: str, schema: StructType) -> DataFrame:
+    """Replace the buckets that ``rows`` cover, whole, and return the table.
+
+    Spark writes the new files aside and moves them into place when all are
+    complete, so a failed write leaves the table as it was.
+    """
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    placed = rows.withColumn("bucket", _bucket()).repartition(tasks, "bucket")
+    write_parquet(placed, path, partition_by=["bucket"], replace="touched")
+    return _stored(spark, path, schema).select(*schema.fieldNames())
+
+
 def upsert_accounts_table(spark: SparkSession, parsed_lookups: DataFrame, path: str) -> DataFrame:
     """Merge a batch of lookups into the Parquet accounts table at ``path`` and return the new table.
 
-    The merged result is checkpointed to the session's checkpoint directory
-    before the table is overwritten, so the write never reads the files it
-    replaces.
+    The table is kept in buckets of players; only buckets that the batch
+    touches are read and written.
     """
-    try:
-        current = spark.read.schema(ACCOUNTS).parquet(path)
-        current.limit(1).collect()
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        current = None
-    merged = merge_accounts(current, parsed_lookups).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.schema(ACCOUNTS).parquet(path)
+    current = _touched(_stored(spark, path, ACCOUNTS), parsed_lookups)
+    return _replace_buckets(spark, merge_accounts(current, parsed_lookups), path, ACCOUNTS)
 
 
 def _name_versions(parsed_lookups: DataFrame) -> DataFrame:
@@ -147,18 +177,35 @@ def update_name_history_table(
 ) -> DataFrame:
     """Apply :func:`update_name_history` to the Parquet history table at ``path`` and return the new table.
 
-    The new table is checkpointed before it replaces the old files.
+    As in the accounts table, only buckets that the batch touches are replaced.
     """
-    try:
-        current = spark.read.schema(NAME_HISTORY).parquet(path)
-        current.limit(1).collect()
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        current = spark.createDataFrame([], NAME_HISTORY)
-    updated = update_name_history(current, parsed_lookups, batch).checkpoint(eager=True)
-    updated.write.mode("overwrite").parquet(path)
-    return spark.read.schema(NAME_HISTORY).parquet(path)
+    current = _touched(_stored(spark, path, NAME_HISTORY), batch)
+    return _replace_buckets(spark, update_name_history(current, parsed_lookups, batch), path, NAME_HISTORY)
+
+
+def shared_display_names(snapshots: DataFrame) -> DataFrame:
+    """Display names that stand for several players, whom tables without player ids cannot tell apart.
+
+    ``shared_snapshots`` counts the snapshots in which at least two players had
+    the name; it is 0 for a name that passed from one player to another.
+    Records without a name do not count.  Only records of shared names reach
+    the comparison within snapshots.
+    """
+    rows = snapshots.where(F.col("summonerName").isNotNull()).select("summonerName", "puuid", "platform", "snapshot_id")
+    shared = (
+        rows.groupBy("summonerName")
+        .agg(F.count_distinct("puuid").alias("players"), F.count(F.lit(1)).alias("records"))
+        .where("players > 1")
+    )
+    together = (
+        rows.join(shared.select("summonerName"), "summonerName", "left_semi")
+        .groupBy("summonerName", "platform", "snapshot_id")
+        .agg(F.count_distinct("puuid").alias("_players"))
+        .where("_players > 1")
+        .groupBy("summonerName")
+        .agg(F.count(F.lit(1)).alias("shared_snapshots"))
+    )
+    return shared.join(together, "summonerName", "left").fillna(0, ["shared_snapshots"])
 
 
 def current_names_for_snapshots(snapshots: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -226,3 +273,10 @@ SELECT s.snapshot_id, s.tier, s.puuid, s.summonerName, n.current_name,
        CASE WHEN n.current_name IS NOT NULL THEN n.current_name <> s.summonerName END AS renamed
 FROM player_snapshots s LEFT JOIN n USING (puuid)
 """
+
+SHARED_DISPLAY_NAMES_SQL = """
+WITH n AS (SELECT summonerName, count(DISTINCT puuid) AS players, count(*) AS records FROM player_snapshots
+           WHERE summonerName IS NOT NULL GROUP BY 1 HAVING count(DISTINCT puuid) > 1),
+t AS (SELECT summonerName, platform, snapshot_id FROM player_snapshots GROUP BY 1, 2, 3 HAVING count(DISTINCT puuid) > 1)
+SELECT n.*, (SELECT count(*) FROM t WHERE t.summonerName = n.summonerName) AS shared_snapshots FROM n
+"""

@@ -20,6 +20,7 @@ BATCH_JOBS = [
     jobs.scan_file_sizes, jobs.scan_documents, jobs.unexpected_snapshot_files, jobs.check_snapshot_quality,
     jobs.gate_failure_summary, jobs.read_snapshot_records, jobs.player_streaks, jobs.snapshot_freshness,
     jobs.lp_decay_events, jobs.tier_promotion_rates, jobs.name_change_frequency,
+    jobs.shared_display_names, jobs.tier_cutoff_trends,
 ]
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from ladderlake import jobs
-from ladderlake.operators import history, leaderboards, quantiles, snapshots
+from ladderlake.operators import accounts, history, leaderboards, quantiles, snapshots, trends
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
@@ -28,6 +28,8 @@ CASES = [
     (jobs.lp_decay_events, history.LP_DECAY_EVENTS_SQL),
     (jobs.tier_promotion_rates, history.TIER_PROMOTION_RATES_SQL),
     (jobs.snapshot_freshness, history.SNAPSHOT_FRESHNESS_SQL),
+    (jobs.shared_display_names, accounts.SHARED_DISPLAY_NAMES_SQL),
+    (jobs.tier_cutoff_trends, trends.TIER_CUTOFF_TRENDS_SQL),
 ]
 
 
