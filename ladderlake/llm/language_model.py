@@ -3,8 +3,8 @@
 An n-gram seen c times enters the filter once for every level up to the
 logarithm of c.  Asking for level after level until one is missing gives the
 count back to within the quantisation, so the filter holds counts of any size
-in a few bits each.  Its size follows the corpus up to a bound; beyond that,
-rarer n-grams are left to the smoothing.
+in a few bits each.  Its size follows the corpus up to a bound; beyond that, it
+keeps the frequent n-grams, and the counts of all others are joined.
 """
 
 import math
@@ -23,6 +23,8 @@ LEVEL = 1.5
 PROBES, BITS_PER_ENTRY = 3, 16
 #: The filter is kept in blocks that are built apart; this many at most (64 KiB each, 128 MiB together).
 BLOCK_BITS, MAX_BLOCKS = 1 << 19, 1 << 11
+#: Levels of all n-grams together that the filter has room for.
+MAX_ENTRIES = MAX_BLOCKS * BLOCK_BITS // BITS_PER_ENTRY
 #: Exact counts of this many of the most frequent words go to every task; others are joined.
 MAX_COMMON_WORDS = 1_000_000
 #: Share of a word's probability that its predecessor decides.
@@ -81,8 +83,8 @@ class CountFilter:
     def __init__(self, blocks: np.ndarray):
         self.blocks = blocks
 
-    def counts(self, ngrams: np.ndarray) -> np.ndarray:
-        """Count of each n-gram to within half a level; 0 where the filter holds none."""
+    def levels(self, ngrams: np.ndarray) -> np.ndarray:
+        """Level of each n-gram's count; 0 where the filter holds none."""
         levels = np.zeros(len(ngrams), np.int64)
         at, level = np.arange(len(ngrams)), 0
         while len(at):
@@ -93,47 +95,89 @@ class CountFilter:
                 byte = self.blocks[_block(asked, len(self.blocks)), (bit >> np.uint64(3)).astype(np.int64)]
                 at = at[(byte >> (7 - (bit & np.uint64(7))).astype(np.uint8)) & 1 == 1]
             levels[at] = level
-        return np.where(levels > 0, LEVEL ** (levels - 0.5), 0.0)
+        return levels
 
 
 def _block(ngrams: np.ndarray, blocks: int) -> np.ndarray:
     return ((ngrams >> np.uint64(20)) % np.uint64(blocks)).astype(np.int64)
 
 
-def _score_batches(counts: CountFilter, common: np.ndarray, common_counts: np.ndarray, tokens: int, types: int):
-    """Per text the sums over its common words, and its other words, whose exact counts must be joined."""
+def _chances(word: np.ndarray, before: np.ndarray, bigram: np.ndarray, tokens: int, types: int) -> np.ndarray:
+    """Log10 probability of words after others, from the levels of both and of the bigram."""
+    word, before, bigram = (np.where(levels > 0, LEVEL ** (levels - 0.5), 0.0) for levels in (word, before, bigram))
+    together = np.minimum(1.0, bigram / np.maximum(before, 1))
+    return np.log10(BIGRAM_WEIGHT * together + (1 - BIGRAM_WEIGHT) * (word + 1) / (tokens + types + 1))
+
+
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), pa.array(values))
+
+
+def _score_batches(
+    counts: CountFilter, common: np.ndarray, common_counts: np.ndarray, rarest: int, tokens: int, types: int
+):
+    """Per text the sums over what is known here, and what must be joined.
+
+    ``rare`` are words whose exact counts are missing.  ``open`` are word,
+    predecessor and bigram of each place whose bigram has no level from
+    ``rarest`` on in the filter, and ``levels`` what the filter holds of them.
+    """
 
     def run(batches):
         for batch in batches:
-            lengths, known, base, score, rare = [], [], [], [], []
+            lengths, known, base, score, rare, places, held = [], [], [], [], [], [], []
             for texts in text_blocks(batch.column("text")):
                 words, bigrams, sizes = _tokens(texts)
                 starts = np.cumsum(sizes) - sizes
                 distinct, where = np.unique(words, return_inverse=True)
                 slot = np.minimum(np.searchsorted(common, distinct), len(common) - 1)
                 exact = np.where(common[slot] == distinct, common_counts[slot], 0)
-                kept = counts.counts(distinct)
-                alone = (kept + 1) / (tokens + types + 1)
-                before = np.concatenate((kept[where[-1:]], kept[where[:-1]]))
-                together = np.minimum(1.0, counts.counts(bigrams) / np.maximum(before, 1))
-                chance = BIGRAM_WEIGHT * together + (1 - BIGRAM_WEIGHT) * alone[where]
+                # Lower levels are chance hits: the filter holds only n-grams from ``rarest`` on.
+                sure = lambda levels: np.where(levels >= rarest, levels, 0)
+                word, bigram = sure(counts.levels(distinct))[where], sure(counts.levels(bigrams))
+                # The first word of a block follows the end of a text.
+                end = sure(counts.levels(np.array([_END & ~_ONE])))
+                before = np.concatenate((end, word[:-1]))
+                chance = _chances(word, before, bigram, tokens, types)
+                missing = (bigram == 0) & (rarest > 1)
                 lengths.append(sizes)
                 known.append(np.add.reduceat((exact > 0)[where].astype(np.int64), starts))
                 base.append(np.add.reduceat(np.log10(exact + 1.0)[where], starts))
-                score.append(np.add.reduceat(np.log10(chance), starts))
+                score.append(np.add.reduceat(np.where(missing, 0.0, chance), starts))
                 unknown = exact[where] == 0
-                ends = np.cumsum(np.add.reduceat(unknown.astype(np.int64), starts))
-                offsets = pa.array(np.concatenate(([0], ends)), pa.int32())
-                rare.append(pa.ListArray.from_arrays(offsets, pa.array(words[unknown].view(np.int64))))
+                rare.append(_lists(words[unknown].view(np.int64), np.add.reduceat(unknown.astype(np.int64), starts)))
+                previous = np.concatenate(([_END & ~_ONE], words[:-1]))
+                sizes = 3 * np.add.reduceat(missing.astype(np.int64), starts)
+                places.append(_lists(np.stack((words, previous, bigrams), 1)[missing].ravel().view(np.int64), sizes))
+                held.append(_lists(np.stack((word, before, bigram), 1)[missing].ravel().astype(np.int8), sizes))
             columns = [pa.array(np.concatenate(x)) for x in (lengths, known, base, score)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("held_out"), *columns, pa.concat_arrays(rare)],
-                ["doc_id", "held_out", "n_tokens", "n_known", "base", "score", "rare"],
+                [batch.column("doc_id"), batch.column("held_out"), *columns, *map(pa.concat_arrays, (rare, places, held))],
+                ["doc_id", "held_out", "n_tokens", "n_known", "base", "score", "rare", "open", "levels"],
             )
 
     return run
 
 
+def _score_open(tokens: int, types: int):
+    """Per row the sum over its open places, with the joined counts ``found`` of their n-grams."""
+
+    def run(batches):
+        for batch in batches:
+            sums = []
+            for places, levels, found in zip(batch.column("open"), batch.column("levels"), batch.column("found")):
+                places, levels = places.values.to_numpy(), levels.values.to_numpy().astype(np.int64)
+                if found.is_valid and len(found):
+                    ngrams, n = (found.values.field(name).to_numpy() for name in ("ngram", "n"))
+                    order = np.argsort(ngrams)
+                    slot = order[np.minimum(np.searchsorted(ngrams, places, sorter=order), len(order) - 1)]
+                    levels = np.where((levels == 0) & (ngrams[slot] == places), _levels(n)[slot], levels)
+                sums.append(float(_chances(*levels.reshape(-1, 3).T, tokens, types).sum()))
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(sums, pa.float64())], ["row", "late"])
+
+    return run
+
+
 def _largest_counts(histogram: dict[int, int], most: int) -> int:
     """Smallest level from which on there are at most ``most`` n-grams."""
     total = 0
@@ -150,14 +194,13 @@ def score_documents(documents: DataFrame, held_out) -> DataFrame:
     The model learns from documents where the column ``held_out`` is false.
     Tokens are words with A-Z in lower case, and one end per text; a null text is
     only an end.  ``base_score`` uses add-one smoothed exact word counts, ``score``
-    the filter's counts of words and bigrams.  Repeated rows each get a result.
+    quantised counts of words and bigrams, in the filter or joined.  Repeated rows each get a result.
     Without training documents every token is as likely as any other.
     """
     rows = documents.select(F.col("doc_id").cast("long"), "text", held_out.alias("held_out"))
     partial = rows.filter("NOT held_out").select("text").mapInArrow(_count_ngrams, "ngram bigint, n bigint")
     is_word = F.col("ngram").bitwiseAND(F.lit(1).cast("long")) == 0
-    # The filter leaves bigrams seen once to the smoothing; they are most of all bigrams.
-    ngrams = saved(partial.groupBy("ngram").agg(F.sum("n").alias("n")).filter(is_word | (F.col("n") > 1)), "ngrams")
+    ngrams = saved(partial.groupBy("ngram").agg(F.sum("n").alias("n")), "ngrams")
     level = (F.log("n") / math.log(LEVEL) + 1e-9).cast("int") + 1
     sizes = (
         ngrams.groupBy(level.alias("level"), is_word.alias("word")).agg(F.count("*").alias("types"), F.sum("n").alias("tokens")).collect()
@@ -168,7 +211,7 @@ def score_documents(documents: DataFrame, held_out) -> DataFrame:
     entries = {}
     for x in sizes:
         entries[x["level"]] = entries.get(x["level"], 0) + x["types"] * x["level"]
-    rarest = _largest_counts(entries, MAX_BLOCKS * BLOCK_BITS // BITS_PER_ENTRY)
+    rarest = _largest_counts(entries, MAX_ENTRIES)
     wanted = sum(n for lowest, n in entries.items() if lowest >= rarest) * BITS_PER_ENTRY
     blocks = max(1, -(-wanted // BLOCK_BITS))
     block = F.pmod(F.shiftrightunsigned("ngram", 20), F.lit(blocks)).cast("int")
@@ -189,8 +232,11 @@ def score_documents(documents: DataFrame, held_out) -> DataFrame:
     keys, exact = (keys[order], exact[order]) if len(keys) else (np.zeros(1, np.uint64), np.zeros(1, np.int64))
 
     model = documents.sparkSession.sparkContext.broadcast((table, keys, exact))
-    score = lambda batches: _score_batches(CountFilter(model.value[0]), *model.value[1:], tokens, types)(batches)
-    schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base double, score double, rare array<bigint>"
+    score = lambda batches: _score_batches(CountFilter(model.value[0]), *model.value[1:], rarest, tokens, types)(batches)
+    schema = (
+        "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base double, score double,"
+        " rare array<bigint>, open array<bigint>, levels array<tinyint>"
+    )
     scored = saved(rows.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "scored")
     others = ngrams.filter(is_word & (level < frequent))
     rare = (
@@ -199,6 +245,17 @@ def score_documents(documents: DataFrame, held_out) -> DataFrame:
         .groupBy("row")
         .agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("gain"))
     )
+    if rarest > 1:
+        unseen = F.filter("open", lambda _, i: F.get("levels", i) == 0)
+        found = (
+            scored.select("row", F.explode(F.array_distinct(unseen)).alias("ngram"))
+            .join(ngrams.filter(level < rarest), "ngram")
+            .groupBy("row")
+            .agg(F.collect_list(F.struct("ngram", "n")).alias("found"))
+        )
+        waiting = scored.filter(F.size("open") > 0).select("row", "open", "levels").join(found, "row", "left")
+        late = waiting.mapInArrow(_score_open(tokens, types), "row bigint, late double")
+        scored = scored.join(late, "row", "left").withColumn("score", F.col("score") + F.coalesce("late", F.lit(0.0)))
     zero = F.lit(0)
     return scored.join(rare, "row", "left").select(
         "doc_id",
