@@ -2,8 +2,10 @@
 
 Two lines are within one word of each other exactly if they become equal after
 at most one word is deleted from each.  Every line therefore emits a key for
-itself and for each such variant, and lines with a key in common meet.  One
-changed word leaves the first or the last words of a line as they were, so only
+itself and for each such variant, and lines with a key in common meet.  Of
+those, a line is within one word of the ones that lack the same place and of the
+one that lacks nothing, so the earliest of each are all it must be compared with.
+One changed word leaves the first or the last words of a line as they were, so only
 lines that share either with another line need to emit variants.
 """
 
@@ -29,7 +31,7 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 
 def _variant_keys(hashes: Column) -> Column:
-    """Keys of a line and of each variant that lacks one word.
+    """Keys of a line and, in the order of its words, of each variant that lacks one.
 
     A key is the sum of the hashes of neighbouring words, so a variant's key
     follows from the line's in a few steps, however long the line is.
@@ -55,7 +57,7 @@ def _variant_keys(hashes: Column) -> Column:
             ),
         )
 
-    return F.array_distinct(compute_once(F.concat(edge, hashes, edge), keys))
+    return compute_once(F.concat(edge, hashes, edge), keys)
 
 
 def within_one_word(x: Column, y: Column) -> Column:
@@ -83,14 +85,27 @@ def find_near_lines(documents: DataFrame, lines: DataFrame) -> DataFrame:
     texts = saved(
         _lines(rows_with_ids(documents, ids, "doc_id")).distinct().join(contested, ["doc_id", "line_no"]), "line-words"
     )
+    # Place 0 is the line itself, place n its variant without the n-th word.
     variants = texts.select(
-        F.struct("doc_id", "line_no", "line").alias("at"), F.explode(_variant_keys(F.col("hashes"))).alias("key")
+        F.struct("doc_id", "line_no", "line").alias("at"), F.posexplode(_variant_keys(F.col("hashes"))).alias("lacks", "key")
     )
-    earliest = variants.groupBy("key").agg(F.min("at").alias("first"), F.count("*").alias("n")).filter("n > 1")
+    earliest = (
+        variants.groupBy("key")
+        .agg(F.min("at").alias("first"), F.min(F.when(F.col("lacks") == 0, F.col("at"))).alias("whole"), F.max("at").alias("last"))
+        .filter("first <> last")
+    )
+    met = saved(variants.join(earliest.drop("last"), "key"), "met-variants")
+    alike = met.groupBy("key", "lacks").agg(F.min("at").alias("same"), F.max("at").alias("last")).filter("same <> last")
+    partners = [
+        # A line that lacks nothing is within one word of every line it meets.
+        met.select("at", F.when(F.col("lacks") == 0, F.col("first")).otherwise(F.col("whole")).alias("partner")),
+        met.filter("lacks > 0").join(alike, ["key", "lacks"]).select("at", F.col("same").alias("partner")),
+    ]
     pairs = (
-        variants.join(earliest, "key")
-        .filter("at.line <> first.line")
-        .select(F.col("at.line").alias("line"), F.col("first.line").alias("earlier"))
+        partners[0]
+        .union(partners[1])
+        .filter("partner < at")
+        .select(F.col("at.line").alias("line"), F.col("partner.line").alias("earlier"))
         .distinct()
     )
     left = texts.select("line", F.col("hashes").alias("x"))
