@@ -1,7 +1,9 @@
 """Secrets in texts, told apart from examples by who else uses the same value.
 
-A credential that appears under many owners is a documentation example or a
-copied snippet; one that only its owner's repositories hold looks live.
+A credential that appears under several owners or in very many repositories is a
+documentation example or a copied snippet; one that only a few repositories of its
+owner hold looks live.  Exact copies of a document say nothing about a value, so
+they count as one document.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +19,8 @@ HEX = r"[0-9a-f]{32,}"
 #: Runs of 20 or more characters holding a letter and a digit, as random keys do.
 OPAQUE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{20,}"
 KINDS = ("assign", "access", "hex", "opaque")
+#: A value in more repositories than this is an example, also under a single owner.
+MAX_REPOSITORIES = 100
 
 
 def _tagged(spans: Column, kind: str, value) -> Column:
@@ -33,10 +37,11 @@ def _tagged(spans: Column, kind: str, value) -> Column:
 
 
 def find_candidates(documents: DataFrame, owner: str = "source", repository: str = "doc_id") -> DataFrame:
-    """Per document its candidate secrets: ``doc_id, owner, repository, base, opaque``.
+    """Per document its candidate secrets: ``doc_id, owner, repository, content, base, opaque``.
 
     ``base`` holds assignments, access keys and long hexadecimal strings;
     ``opaque`` holds other random-looking strings outside those.
+    ``content`` is the same for exact copies of a text.
     """
     hits = {
         "assign": F.regexp_extract_all("text", F.lit(ASSIGN), F.lit(0)),
@@ -55,6 +60,7 @@ def find_candidates(documents: DataFrame, owner: str = "source", repository: str
         "doc_id",
         "owner",
         "repository",
+        F.xxhash64("text").alias("content"),
         F.concat(
             _tagged(
                 F.filter(locate(F.col("text"), F.col("assign"), ASSIGN), lambda s: F.length(assigned(s["value"])) >= 8),
@@ -70,6 +76,7 @@ def find_candidates(documents: DataFrame, owner: str = "source", repository: str
         "doc_id",
         "owner",
         "repository",
+        "content",
         "base",
         F.filter("others", lambda s: ~overlaps(s, F.col("base"))).alias("opaque"),
     )
@@ -78,26 +85,34 @@ def find_candidates(documents: DataFrame, owner: str = "source", repository: str
 def ownership(candidates: DataFrame) -> DataFrame:
     """Per secret value, in how many repositories and under how many owners it occurs.
 
+    Of exact copies of a document only the first counts, by owner and repository.
     Each step sums before it shuffles, so a value copied everywhere costs no
     more than a rare one.  Documents without an owner count as one owner.
     """
-    uses = candidates.select("owner", "repository", F.explode(F.concat("base", "opaque")["secret"]).alias("secret"))
-    by_owner = uses.distinct().groupBy("secret", "owner").agg(F.count("*").alias("n"))
+    secrets = F.array_distinct(F.concat("base", "opaque")["secret"])
+    uses = candidates.select("content", F.struct("owner", "repository").alias("place"), F.explode(secrets).alias("secret"))
+    originals = uses.groupBy("secret", "content").agg(F.min("place").alias("place")).select("secret", "place.*").distinct()
+    by_owner = originals.groupBy("secret", "owner").agg(F.count("*").alias("n"))
     return by_owner.groupBy("secret").agg(F.sum("n").alias("repositories"), F.count("*").alias("owners"))
 
 
 def scan_secrets(
-    documents: DataFrame, owner: str = "source", repository: str = "doc_id", max_owners: int = 1
+    documents: DataFrame,
+    owner: str = "source",
+    repository: str = "doc_id",
+    max_owners: int = 1,
+    max_repositories: int = MAX_REPOSITORIES,
 ) -> DataFrame:
     """Secrets of every document, with corpus-wide ownership deciding what looks live.
 
-    Values held by at most ``max_owners`` owners count as live, others as
-    examples.  ``spans`` lists every assignment, access key and hexadecimal
+    Values held by at most ``max_owners`` owners in at most ``max_repositories``
+    repositories count as live, others as examples.  ``spans`` lists every assignment, access key and hexadecimal
     string, and those opaque strings that look live.  A null text is read as
     empty; repeated rows each get a result; an empty table gives no rows.
     """
     candidates = saved(find_candidates(documents, owner, repository), "secret-candidates")
-    verdicts = ownership(candidates).select("secret", (F.col("owners") <= max_owners).alias("live"))
+    live = (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)
+    verdicts = ownership(candidates).select("secret", live.alias("live"))
     used = candidates.select("doc_id", F.explode(F.array_distinct(F.concat("base", "opaque")["secret"])).alias("secret"))
     per_document = (
         used.distinct()
