@@ -2,7 +2,8 @@
 
 Texts become normalised TF-IDF vectors of hashed three-byte sequences.  Each
 language has a few centroids, so that unlike kinds of text in one language need
-not share a centre; a text that is far from all of them is rejected.
+not share a centre.  Texts outside the fit show how far from them a language
+reaches, and a text beyond that is rejected.
 """
 
 from collections.abc import Iterator
@@ -19,8 +20,10 @@ from ladderlake.llm.sharing import share
 DIMENSIONS = 4096
 #: Documents that the centroids are learned from, over all languages, and centroids per language.
 MAX_LEARNED, CENTROIDS = 4_000, 3
-#: A text is rejected when its cosine with the nearest centroid is below this share of that centroid's usual value.
-REJECT_BELOW = 0.05
+#: One in so many documents of a language is left out of its centroids and sets its limit instead.
+LIMIT_FROM = 5
+#: Share of a language's own texts that its limit may reject.
+REJECTED = 0.005
 #: ASCII characters other than letters count as a space.
 _LETTERS = np.array([b if b > 127 or chr(b).isalpha() else 32 for b in range(256)], np.uint32)
 
@@ -54,17 +57,24 @@ def _cluster(rows: np.ndarray, count: int) -> np.ndarray:
 
 
 class LanguageModel:
-    """Centroids with their languages, and how close texts of a language usually are."""
+    """Centroids with their languages, and the least cosine that texts of a language have with them.
+
+    A language with fewer than ``LIMIT_FROM`` texts has no limit.
+    """
 
     def __init__(self, languages: list[str], rows: np.ndarray):
         self.weights = np.log((1 + len(rows)) / (1 + (rows > 0).sum(axis=0))).astype(np.float32) + 1
         rows = _unit(np.log1p(rows) * self.weights)
         names = np.array(languages, dtype=object)
         self.names = sorted(set(languages))
-        centres = [_cluster(rows[names == name], CENTROIDS) for name in self.names]
+        own = [rows[names == name] for name in self.names]
+        outside = [np.arange(len(x)) % LIMIT_FROM == LIMIT_FROM - 1 for x in own]
+        centres = [_cluster(x[~out], CENTROIDS) for x, out in zip(own, outside)]
         self.owner = np.repeat(np.arange(len(centres)), [len(c) for c in centres])
         self.centres = np.concatenate(centres) if centres else np.zeros((0, DIMENSIONS), np.float32)
-        self.usual = np.array([np.median((rows[names == name] @ self.centres.T).max(axis=1)) for name in self.names])
+        cosines = [(x[out] @ self.centres.T).max(axis=1) for x, out in zip(own, outside)]
+        # The same text may differ in the last digits of its cosine.
+        self.limits = np.array([np.quantile(c, REJECTED) - 1e-5 if len(c) else 0.0 for c in cosines])
 
     def nearest(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Index of the language of the nearest centroid, and the cosine with it."""
@@ -121,7 +131,7 @@ def identify_languages(documents: DataFrame, learn_from: Column) -> DataFrame:
                     letters = any(map(str.isalpha, text))
                     names.append(learned.names[language] if letters else "und")
                     scores.append(float(score) if letters else 0.0)
-                    accepted.append(bool(letters and score >= REJECT_BELOW * learned.usual[language]))
+                    accepted.append(bool(letters and score >= learned.limits[language]))
             yield pd.DataFrame({"lang_pred": names, "score": scores, "accepted": accepted})
 
     return documents.withColumn("_found", predict("text")).select(
