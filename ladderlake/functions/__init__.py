@@ -10,10 +10,11 @@ from ladderlake.functions.json import (
     has_key,
     is_strict_json,
     json_array_size,
-    json_object_body,
     non_blank_lines,
     parse_payload,
     records_to_json,
+    strict_object,
+    typed_record,
 )
 from ladderlake.functions.scalar import (
     TIER_NAMES,
@@ -39,7 +40,6 @@ __all__ = [
     "has_key",
     "is_strict_json",
     "json_array_size",
-    "json_object_body",
     "local_date",
     "month_start",
     "non_blank_lines",
@@ -47,6 +47,8 @@ __all__ = [
     "percentage",
     "points_or_zero",
     "records_to_json",
+    "strict_object",
+    "typed_record",
     "tier_label",
     "tier_score",
     "utc_date",

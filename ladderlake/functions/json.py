@@ -14,6 +14,7 @@ The other helpers read text that has already passed ``is_strict_json``.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 # Spark JSON reader options that make it reject everything outside RFC 8259.
 STRICT_JSON_OPTIONS = {
@@ -47,10 +48,27 @@ def is_strict_json(text: "Column | str") -> Column:
     return F.coalesce((_wrapped_size(t, "]") == 1) & (_wrapped_size(t, ",0]") == 2), F.lit(False))
 
 
-def json_object_body(text: "Column | str") -> Column:
-    """True when ``text`` is strict JSON whose value is an object."""
+def strict_object(text: "Column | str", schema: StructType) -> Column:
+    """The fields of ``text`` as a struct when it is one strict JSON object, null otherwise, in a single parse.
+
+    The text is read as the first of two elements.  The second one holds a hash
+    of the text, so it is found in its place only if the first is complete and
+    nothing else follows it.
+    """
     t = _c(text)
-    return is_strict_json(t) & F.coalesce(t.rlike(r"^[ \t\n\r]*\{"), F.lit(False))
+    marked = ArrayType(StructType([*schema.fields, StructField("_end", StringType())]))
+    wrapped = F.concat(F.lit("["), t, F.lit(',{"_end":"'), F.xxhash64(t), F.lit('"}]'))
+    parsed = F.from_json(wrapped, marked, STRICT_JSON_OPTIONS)
+    whole = F.filter(
+        F.array(parsed), lambda p: (F.size(p) == 2) & (F.get(p, F.lit(1))["_end"] == F.xxhash64(t).cast("string"))
+    )
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
+
+
+def typed_record(written: Column, record: StructType) -> Column:
+    """A record read as :func:`~ladderlake.schemas.as_written` with its declared types; what doesn't fit is null."""
+    fields = F.struct(*[written[f.name].try_cast(f.dataType).alias(f.name) for f in record])
+    return F.when(written.isNotNull(), fields)
 
 
 def json_array_size(text: "Column | str") -> Column:

@@ -94,7 +94,13 @@ LADDER_ENTRY = _struct(
     ("losses", LongType()),
 )
 
-LEAGUE_BODY = _struct(("entries", ArrayType(LADDER_ENTRY)))
+
+def as_written(record: StructType) -> StructType:
+    """``record`` as JSON may hold it: a whole number can have a decimal point, as in 1500.0."""
+    return _struct(*[(f.name, DoubleType() if f.dataType == LongType() else f.dataType) for f in record])
+
+
+LEAGUE_BODY = _struct(("entries", ArrayType(as_written(LADDER_ENTRY))))
 
 # The two display-name fields of an account response body.
 ACCOUNT_BODY = _struct(("gameName", StringType()), ("tagLine", StringType()))

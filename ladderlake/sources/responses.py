@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from ladderlake.frames import evaluate_once
-from ladderlake.functions import is_strict_json, json_object_body
-from ladderlake.schemas import ACCOUNT_BODY, LADDER_ENTRY, LEAGUE_BODY
+from ladderlake.functions import is_strict_json, strict_object, typed_record
+from ladderlake.schemas import ACCOUNT_BODY, LADDER_ENTRY, LEAGUE_BODY, as_written
 
 
 def parse_league_payloads(payloads: DataFrame, keep_invalid_body: bool = False) -> DataFrame:
@@ -26,20 +26,22 @@ def parse_league_payloads(payloads: DataFrame, keep_invalid_body: bool = False)
     bodies that are not valid JSON (null otherwise), for quarantine.
     Copies are kept; see :func:`read_league_payloads`.
     """
-    valid = is_strict_json("body")
-    checked = evaluate_once(
+    read = evaluate_once(
         payloads.select("fetch_id", "run_id", "platform", "league", "fetched_at", "landed_at", "status", "body"),
-        body_valid=valid,
+        _object=strict_object("body", LEAGUE_BODY),
     )
-    parsed = F.from_json(F.col("body"), LEAGUE_BODY)["entries"]
+    # Only bodies that are no object need the longer check: other JSON values are valid too.
+    checked = evaluate_once(read, body_valid=F.when(F.col("_object").isNotNull(), True).otherwise(is_strict_json("body")))
     # One element that is no object voids the typed array; the others are then parsed one by one.
+    entry = as_written(LADDER_ENTRY)
     texts = F.from_json(F.col("body"), "struct<entries:array<string>>")["entries"]
-    one_by_one = F.transform(texts, lambda e: F.coalesce(F.from_json(e, LADDER_ENTRY), F.from_json(F.lit("{}"), LADDER_ENTRY)))
+    written = F.coalesce(F.col("_object")["entries"], F.transform(texts, lambda e: F.from_json(e, entry)))
+    # An element that is no object is an entry without any field.
+    typed = F.transform(written, lambda e: typed_record(F.coalesce(e, F.from_json(F.lit("{}"), entry)), LADDER_ENTRY))
     entries = F.when(
-        (F.col("status") == 200) & F.col("body_valid"),
-        F.coalesce(parsed, one_by_one, F.array().cast(ArrayType(LADDER_ENTRY))),
+        (F.col("status") == 200) & F.col("body_valid"), F.coalesce(typed, F.array().cast(ArrayType(LADDER_ENTRY)))
     )
-    parsed_rows = evaluate_once(checked, entries=entries)
+    parsed_rows = evaluate_once(checked, entries=entries).drop("_object")
     if keep_invalid_body:
         return parsed_rows.withColumn("body", F.when((F.col("status") == 200) & ~F.col("body_valid"), F.col("body")))
     return parsed_rows.drop("body")
@@ -85,17 +87,13 @@ def parse_account_lookups(lookups: DataFrame) -> DataFrame:
     JSON object, null otherwise; text is kept exactly, without trimming or
     normalisation.  Copies are kept; see :func:`read_accounts`.
     """
-    checked = evaluate_once(
+    read = evaluate_once(
         lookups.select("lookup_id", "run_id", "puuid", "fetched_at", "status", "body"),
-        body_ok=(F.col("status") == 200) & json_object_body("body"),
+        _account=F.when(F.col("status") == 200, strict_object("body", ACCOUNT_BODY)),
     )
-    body = F.from_json(F.col("body"), ACCOUNT_BODY)
-    return evaluate_once(
-        checked,
-        _name=F.when(F.col("body_ok"), F.struct(body["gameName"].alias("g"), body["tagLine"].alias("t"))),
-    ).select(
+    return read.select(
         "lookup_id", "run_id", "puuid", "fetched_at", "status",
-        F.col("_name.g").alias("gameName"), F.col("_name.t").alias("tagLine"), "body_ok",
+        "_account.gameName", "_account.tagLine", F.col("_account").isNotNull().alias("body_ok"),
     )
 
 

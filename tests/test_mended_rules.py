@@ -2,13 +2,15 @@
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
-from ladderlake.functions import first_record_has_key, non_blank_lines, parse_payload
+from ladderlake.functions import first_record_has_key, non_blank_lines, parse_payload, strict_object
 from ladderlake.operators.entries import union_leagues
 from ladderlake.operators.leaderboards import current_leaderboards
 from ladderlake.operators.snapshots import tier_counts, total_players
-from ladderlake.schemas import LADDER_PAYLOADS
+from ladderlake.schemas import ACCOUNT_BODY, LADDER_PAYLOADS
+from ladderlake.sources.documents import parse_records
 from ladderlake.sources.responses import read_league_payloads
 
 
@@ -31,6 +33,28 @@ def test_an_element_that_is_no_object_does_not_void_the_others(spark):
     assert [(e["puuid"], e["leaguePoints"]) for e in entries] == [(None, None), ("b", 7)]
 
 
+def test_whole_numbers_may_have_a_decimal_point(spark):
+    now = datetime(2026, 1, 1)
+    row = {"fetch_id": 1, "run_id": 1, "platform": "kr", "league": "master", "fetched_at": now, "landed_at": now, "status": 200}
+    body = '{"entries":[{"puuid":"a","leaguePoints":1500.0,"wins":1.2e1,"losses":"3"},{"puuid":"b","leaguePoints":1e30}]}'
+    df = spark.createDataFrame([row | {"body": body}], LADDER_PAYLOADS)
+    entries = read_league_payloads(df).first()["entries"]
+    assert [tuple(e) for e in entries] == [("a", 1500, None, 12, None), ("b", None, None, None, None)]
+    text = '[{"puuid":"a","leaguePoints":1500.0,"wins":null}]'
+    record = spark.range(1).select(parse_records(F.lit(text), F.lit("array"))[0].alias("r")).first()["r"]
+    assert (record["puuid"], record["leaguePoints"], record["wins"], record["losses"]) == ("a", 1500, None, None)
+
+
+@pytest.mark.parametrize("text, name", [
+    ('{"gameName":"a"}', "a"), (' {"gameName":"a"}\n', "a"), ('{"gameName":"a"} x', None), ('{"gameName":"a"}]', None),
+    ('{"gameName":"a"},{"gameName":"b"}', None), ("null", None), ("[]", None), ('{"gameName":"a"', None), ("", None),
+    ('{"gameName":NaN}', None), ('{"_end":"1"}]', None), ('{"gameName":"a","gameName":"b"}', "b"),
+])
+def test_strict_object_reads_one_whole_object(spark, text, name):
+    found = spark.createDataFrame([(text,)], "t string").select(strict_object("t", ACCOUNT_BODY).alias("o")).first()["o"]
+    assert (found and found["gameName"]) == name
+
+
 def test_a_stray_row_of_another_platforms_snapshot_does_not_lead(spark):
     early, late = datetime(2026, 1, 1), datetime(2026, 1, 2)
     rows = [(1, "kr", late, "a", 10), (2, "euw", late, "b", 20), (1, "euw", early, "stray", 99)]

@@ -68,4 +68,4 @@ def test_lookup_bodies_are_parsed_once(spark):
 
     lookups = parse_account_lookups(read_table(spark, data_root("sf0.01"), "account_lookups"))
     plan = named_lookups(lookups)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("from_json(ArrayType(StringType") == 2
+    assert plan.count("from_json(") == 1
