@@ -11,9 +11,9 @@ They return what is stored, read back.
 from pyspark.sql import DataFrame, SparkSession
 
 from ladderlake.operators import accounts, entries, history, leaderboards, monitoring, quality, quantiles, snapshots, trends
-from ladderlake.plans import collect, daily, publish
+from ladderlake.plans import collect, daily, publish, repair, replay, versions
 from ladderlake.schemas import PLAYER_SNAPSHOTS
-from ladderlake.session import fresh_dir
+from ladderlake.session import checkpoint_root, fresh_dir
 from ladderlake.sinks import documents as document_sink
 from ladderlake.sources import documents, responses
 from ladderlake.streaming import gate as gate_stream
@@ -274,6 +274,35 @@ def failed_lookups(spark: SparkSession, root: str) -> DataFrame:
     return collect.failed_lookups(_run_fetches(spark, root), _lookups(spark, root), read_table(spark, root, "leagues"))
 
 
+def repair_raw_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's raw records, with names from other runs where its own lookups failed."""
+    return repair.repair_raw_snapshots(_run_fetches(spark, root), _lookups(spark, root), read_table(spark, root, "leagues"))
+
+
+def replay_ladder_runs(spark: SparkSession, root: str, target: "str | None" = None) -> DataFrame:
+    """Carry out all landed runs, those during outages included, on the target's tables; returns their outcomes."""
+    checkpoint_root(spark)
+    payloads = read_table(spark, root, "ladder_payloads").unionByName(read_table(spark, root, "outage_payloads"))
+    return replay.replay_ladder_runs(
+        spark,
+        payloads,
+        read_table(spark, root, "account_lookups"),
+        read_table(spark, root, "leagues"),
+        target or fresh_dir(spark, "replay"),
+    )
+
+
+def rebuild_ladder_history(spark: SparkSession, root: str, target: "str | None" = None) -> DataFrame:
+    """Rebuild the daily ladders from stored object versions into the target; returns the history."""
+    checkpoint_root(spark)
+    return versions.rebuild_ladder_history(
+        spark,
+        read_table(spark, root, "object_versions"),
+        read_table(spark, root, "platforms"),
+        target or fresh_dir(spark, "ladder-history"),
+    )
+
+
 def _files(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "snapshot_files")
 

@@ -64,20 +64,23 @@ def with_entry_caps(fetches: DataFrame, leagues: DataFrame) -> DataFrame:
     return fetches.join(caps, "league", "left")
 
 
-def cap_league_entries(parsed: DataFrame, leagues: DataFrame) -> DataFrame:
+def cap_league_entries(
+    parsed: DataFrame, leagues: DataFrame, keep: "tuple[str, ...]" = ("fetch_id", "run_id", "league")
+) -> DataFrame:
     """Apply each league's entry cap within every successful response.
 
     Entries are ranked by points (missing as 0) descending, ties by smaller
     position; a capped league keeps its first ``entry_cap`` entries and an
     uncapped league keeps all.  Entries without a player id keep their slot.
+    ``keep`` names the response's columns that its entries carry on.
     """
     fetches = with_entry_caps(successful_fetches(parsed), leagues)
     ordered = _by_points(F.col("entries"))
     kept = F.when(F.col("entry_cap").isNull(), ordered).otherwise(F.slice(ordered, 1, F.col("entry_cap")))
     return (
-        fetches.select("fetch_id", "run_id", "league", F.posexplode(kept).alias("_i", "x"))
+        fetches.select(*keep, F.posexplode(kept).alias("_i", "x"))
         .select(
-            "fetch_id", "run_id", "league",
+            *keep,
             F.col("x.pos").alias("pos"),
             (F.col("_i") + 1).alias("cap_rank"),
             F.col("x.e.puuid").alias("puuid"),

@@ -28,15 +28,19 @@ def keyed_entries(capped: DataFrame) -> DataFrame:
     return capped.where(F.col("puuid").isNotNull() & (F.col("puuid") != ""))
 
 
-def named_lookups(parsed_lookups: DataFrame) -> DataFrame:
-    """Per run and player: the name and tag of a successful lookup with both parts non-empty."""
-    ok = (
+def usable_lookups(parsed_lookups: DataFrame) -> DataFrame:
+    """Successful lookups with a name and a tag, both non-empty."""
+    return parsed_lookups.where(
         F.col("body_ok")
         & F.col("gameName").isNotNull() & (F.col("gameName") != "")
         & F.col("tagLine").isNotNull() & (F.col("tagLine") != "")
     )
+
+
+def named_lookups(parsed_lookups: DataFrame) -> DataFrame:
+    """Per run and player: the name and tag of a usable lookup."""
     return (
-        parsed_lookups.where(ok)
+        usable_lookups(parsed_lookups)
         .select("run_id", "puuid", "gameName", "tagLine")
         .repartition("run_id", "puuid")
         .distinct()

@@ -75,6 +75,14 @@ SNAPSHOT_FILES = _struct(
     ("content", BinaryType()),
 )
 
+OBJECT_VERSIONS = _struct(
+    ("version_id", LongType()),
+    ("platform", StringType()),
+    ("written_at", TimestampType()),
+    ("object_name", StringType()),
+    ("content", BinaryType()),
+)
+
 TABLES = {
     "leagues": LEAGUES,
     "platforms": PLATFORMS,
@@ -83,6 +91,8 @@ TABLES = {
     "account_lookups": ACCOUNT_LOOKUPS,
     "snapshot_manifest": SNAPSHOT_MANIFEST,
     "snapshot_files": SNAPSHOT_FILES,
+    "outage_payloads": LADDER_PAYLOADS,
+    "object_versions": OBJECT_VERSIONS,
 }
 
 # One ladder entry inside a league response body; other fields are ignored.

@@ -8,7 +8,7 @@ import duckdb
 
 TABLE_NAMES = (
     "leagues", "platforms", "player_snapshots", "ladder_payloads", "account_lookups",
-    "snapshot_manifest", "snapshot_files",
+    "snapshot_manifest", "snapshot_files", "outage_payloads", "object_versions",
 )
 
 
