@@ -303,6 +303,13 @@ def rebuild_ladder_history(spark: SparkSession, root: str, target: "str | None"
     )
 
 
+def publish_latest_good_versions(spark: SparkSession, root: str, target: "str | None" = None) -> DataFrame:
+    """Publish the players of each platform's latest stored version that passes the gate; returns them."""
+    checkpoint_root(spark)
+    stored = read_table(spark, root, "object_versions")
+    return versions.publish_latest_good_versions(spark, stored, target or fresh_dir(spark, "good-versions"))
+
+
 def _files(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "snapshot_files")
 

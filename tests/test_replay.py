@@ -148,3 +148,30 @@ def test_a_rebuilt_day_keeps_no_old_rows(spark, tmp_path):
     assert [(r.version_id, r.failed_check) for r in versions.failed_versions(spark, path).collect()] == [(3, "valid_json")]
     # Once the good version of the second day is gone, nothing is left to show for that day.
     assert build(rows[2:3]) == [(1, 4, None, "d", 1)]
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_latest_good_versions_match_plain_python(spark, tmp_path, sf):
+    stored = read_table(spark, data_root(sf), "object_versions").withColumn("micros", F.unix_micros("written_at"))
+    best, failed = {}, 0
+    for v in sorted(stored.collect(), key=lambda v: (v.micros, v.version_id)):
+        if judge("array", bytes(v.content))[2] is None:
+            best[v.platform] = v
+        else:
+            failed += 1
+    want = []
+    for v in best.values():
+        for r in json.loads(v.content):
+            wins, losses = r.get("wins"), r.get("losses")
+            rate = None if wins is None or losses is None or not wins + losses else wins / (wins + losses)
+            tier = r.get("tier") or ("CHALLENGER" if v.object_name == "challengers.json" else None)
+            want.append((v.platform, v.version_id, tier, r.get("summonerName"), r.get("leaguePoints"), r.get("rank"), wins, losses, rate))
+    # The later half of the versions comes first.
+    middle = stored.agg(F.percentile("micros", 0.5)).first()[0]
+    path, rows = str(tmp_path / "good"), stored.drop("micros")
+    versions.publish_latest_good_versions(spark, rows.where(stored["micros"] > middle), path)
+    assert_rows_close(spark_rows(versions.publish_latest_good_versions(spark, rows, path)), want)
+    release = Releases(spark, path).latest()
+    assert_rows_close(spark_rows(versions.publish_latest_good_versions(spark, rows, path)), want)
+    assert Releases(spark, path).latest() == release
+    assert versions.failed_publications(spark, path).count() == failed
