@@ -25,10 +25,10 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def rows_with_ids(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-    """The rows of ``df`` whose ``key`` is in the stored table ``ids``.
+def rows_with_ids(df: DataFrame, ids: DataFrame, *keys: str, how: str = "left_semi") -> DataFrame:
+    """``df`` joined to the stored table ``ids`` of short rows, by default to see which rows are in it.
 
     Short id lists are broadcast, so that wide rows need not be shuffled.
     """
     small = ids.count() <= MAX_BROADCAST_IDS
-    return df.join(F.broadcast(ids) if small else ids, key, "left_semi")
+    return df.join(F.broadcast(ids) if small else ids, list(keys), how)
