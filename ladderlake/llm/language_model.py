@@ -19,8 +19,8 @@ from ladderlake.llm.storage import saved
 
 #: Counts of one level lie within this factor.
 LEVEL = 1.5
-#: Probes per level, and bits of the filter for each entry.
-PROBES, BITS_PER_ENTRY = 3, 16
+#: Probes per level, and bits of the filter for each entry: a chance hit, one level too many, is one in 57.
+PROBES, BITS_PER_ENTRY = 3, 10
 #: The filter is kept in blocks that are built apart; this many at most (64 KiB each, 128 MiB together).
 BLOCK_BITS, MAX_BLOCKS = 1 << 19, 1 << 11
 #: Levels of all n-grams together that the filter has room for.
@@ -123,38 +123,46 @@ def _score_batches(
     ``rarest`` on in the filter, and ``levels`` what the filter holds of them.
     """
 
+    # The first word of a text follows the end of one.
+    before_text = _END & ~_ONE
+
     def run(batches):
+        # Lower levels are chance hits: the filter holds only n-grams from ``rarest`` on.
+        sure = lambda levels: np.where(levels >= rarest, levels, 0)
+        end = sure(counts.levels(np.array([before_text])))
         for batch in batches:
-            lengths, known, base, score, rare, places, held = [], [], [], [], [], [], []
+            done = 0
+            # Results leave in blocks, so that a batch of long texts never needs its places all at once.
             for texts in text_blocks(batch.column("text")):
                 words, bigrams, sizes = _tokens(texts)
                 starts = np.cumsum(sizes) - sizes
                 distinct, where = np.unique(words, return_inverse=True)
                 slot = np.minimum(np.searchsorted(common, distinct), len(common) - 1)
                 exact = np.where(common[slot] == distinct, common_counts[slot], 0)
-                # Lower levels are chance hits: the filter holds only n-grams from ``rarest`` on.
-                sure = lambda levels: np.where(levels >= rarest, levels, 0)
                 word, bigram = sure(counts.levels(distinct))[where], sure(counts.levels(bigrams))
-                # The first word of a block follows the end of a text.
-                end = sure(counts.levels(np.array([_END & ~_ONE])))
                 before = np.concatenate((end, word[:-1]))
                 chance = _chances(word, before, bigram, tokens, types)
                 missing = (bigram == 0) & (rarest > 1)
-                lengths.append(sizes)
-                known.append(np.add.reduceat((exact > 0)[where].astype(np.int64), starts))
-                base.append(np.add.reduceat(np.log10(exact + 1.0)[where], starts))
-                score.append(np.add.reduceat(np.where(missing, 0.0, chance), starts))
                 unknown = exact[where] == 0
-                rare.append(_lists(words[unknown].view(np.int64), np.add.reduceat(unknown.astype(np.int64), starts)))
-                previous = np.concatenate(([_END & ~_ONE], words[:-1]))
-                sizes = 3 * np.add.reduceat(missing.astype(np.int64), starts)
-                places.append(_lists(np.stack((words, previous, bigrams), 1)[missing].ravel().view(np.int64), sizes))
-                held.append(_lists(np.stack((word, before, bigram), 1)[missing].ravel().astype(np.int8), sizes))
-            columns = [pa.array(np.concatenate(x)) for x in (lengths, known, base, score)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("held_out"), *columns, *map(pa.concat_arrays, (rare, places, held))],
-                ["doc_id", "held_out", "n_tokens", "n_known", "base", "score", "rare", "open", "levels"],
-            )
+                previous = np.concatenate(([before_text], words[:-1]))
+                places = np.stack((words, previous, bigrams), 1)[missing].ravel().view(np.int64)
+                held = np.stack((word, before, bigram), 1)[missing].ravel().astype(np.int8)
+                missed = 3 * np.add.reduceat(missing.astype(np.int64), starts)
+                columns = [
+                    pa.array(sizes),
+                    pa.array(np.add.reduceat((exact > 0)[where].astype(np.int64), starts)),
+                    pa.array(np.add.reduceat(np.log10(exact + 1.0)[where], starts)),
+                    pa.array(np.add.reduceat(np.where(missing, 0.0, chance), starts)),
+                    _lists(words[unknown].view(np.int64), np.add.reduceat(unknown.astype(np.int64), starts)),
+                    _lists(places, missed),
+                    _lists(held, missed),
+                ]
+                ids = batch.select(["doc_id", "held_out"]).slice(done, len(texts))
+                done += len(texts)
+                yield pa.RecordBatch.from_arrays(
+                    [*ids.columns, *columns],
+                    ["doc_id", "held_out", "n_tokens", "n_known", "base", "score", "rare", "open", "levels"],
+                )
 
     return run
 
