@@ -19,8 +19,11 @@ from ladderlake.llm.storage import saved
 
 #: Counts of one level lie within this factor.
 LEVEL = 1.5
-#: Probes per level, and bits of the filter for each entry: a chance hit, one level too many, is one in 57.
-PROBES, BITS_PER_ENTRY = 3, 10
+#: Probes per level, and bits of the filter for each entry.
+PROBES, BITS_PER_ENTRY = 3, 12
+
+#: The probes of so many levels of an n-gram lie in one 64-bit word, which is read once.
+GROUP = 4
 #: The filter is kept in blocks that are built apart; this many at most (64 KiB each, 128 MiB together).
 BLOCK_BITS, MAX_BLOCKS = 1 << 19, 1 << 11
 #: Levels of all n-grams together that the filter has room for.
@@ -32,6 +35,11 @@ BIGRAM_WEIGHT = 0.05
 _END = np.uint64(0x5EED0FE2D0C0FFEE)
 _ONE = np.uint64(1)
 
+#: Bits that an entry sets in its word, for each level of a group and 12 bits of the n-gram's hash.
+_MASKS = np.bitwise_or.reduce(_ONE << np.random.default_rng(3).integers(0, 64, (PROBES, GROUP, 1 << 12), dtype=np.uint64))
+
+_WORDS = BLOCK_BITS // 64
+
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Even hashes of words and of each text's end, odd hashes of bigrams, and tokens per text."""
@@ -62,19 +70,25 @@ def _levels(counts: np.ndarray) -> np.ndarray:
     return (np.log(counts) / math.log(LEVEL) + 1e-9).astype(np.int64) + 1
 
 
-def _bit(ngrams: np.ndarray, level: int, probe: int) -> np.ndarray:
-    return mix(ngrams + np.uint64(PROBES * level + probe)) % np.uint64(BLOCK_BITS)
+def _probes(ngrams: np.ndarray, group: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Each n-gram's word within its block for a group of levels, and its bits there for each level."""
+    hashes = mix(ngrams + np.uint64(group))
+    part = lambda k: (hashes >> np.uint64(13 + 12 * k)).astype(np.int64) & 0xFFF
+    return hashes.astype(np.int64) & (_WORDS - 1), [_MASKS[k][part(k)] for k in range(GROUP)]
 
 
 def _build_block(rows: pa.Table) -> pa.Table:
     """Bits of one block from its ``block, ngram, n``."""
-    bits = np.zeros(BLOCK_BITS, bool)
+    block = np.zeros(_WORDS, np.uint64)
     ngrams = rows.column("ngram").to_numpy().view(np.uint64)
     levels = _levels(rows.column("n").to_numpy())
-    for level in range(1, int(levels.max()) + 1):
-        for probe in range(PROBES):
-            bits[_bit(ngrams[levels >= level], level, probe)] = True
-    return pa.table({"block": rows.column("block")[:1], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
+    for group in range(-(-int(levels.max()) // GROUP)):
+        ngrams, levels = ngrams[levels > GROUP * group], levels[levels > GROUP * group]
+        words, masks = _probes(ngrams, group)
+        for k, mask in enumerate(masks):
+            chosen = levels > GROUP * group + k
+            np.bitwise_or.at(block, words[chosen], mask[chosen])
+    return pa.table({"block": rows.column("block")[:1], "bits": pa.array([block.tobytes()], pa.binary())})
 
 
 class CountFilter:
@@ -86,15 +100,17 @@ class CountFilter:
     def levels(self, ngrams: np.ndarray) -> np.ndarray:
         """Level of each n-gram's count; 0 where the filter holds none."""
         levels = np.zeros(len(ngrams), np.int64)
-        at, level = np.arange(len(ngrams)), 0
+        at, group, words = np.arange(len(ngrams)), 0, self.blocks.reshape(-1)
+        start = _block(ngrams, len(self.blocks)) * _WORDS
         while len(at):
-            level += 1
-            for probe in range(PROBES):
-                asked = ngrams[at]
-                bit = _bit(asked, level, probe)
-                byte = self.blocks[_block(asked, len(self.blocks)), (bit >> np.uint64(3)).astype(np.int64)]
-                at = at[(byte >> (7 - (bit & np.uint64(7))).astype(np.uint8)) & 1 == 1]
-            levels[at] = level
+            places, masks = _probes(ngrams[at], group)
+            held = words[start[at] + places]
+            present, found = np.ones(len(at), bool), np.zeros(len(at), np.int64)
+            for mask in masks:
+                present &= held & mask == mask
+                found += present
+            levels[at] += found
+            at, group = at[present], group + 1
         return levels
 
 
@@ -229,9 +245,9 @@ def score_documents(documents: DataFrame, held_out) -> DataFrame:
         .groupBy("block")
         .applyInArrow(_build_block, "block int, bits binary")
     )
-    table = np.zeros((blocks, BLOCK_BITS // 8), np.uint8)
+    table = np.zeros((blocks, _WORDS), np.uint64)
     for row in built.toLocalIterator():
-        table[row["block"]] = np.frombuffer(row["bits"], np.uint8)
+        table[row["block"]] = np.frombuffer(row["bits"], np.uint64)
 
     frequent = _largest_counts({x["level"]: x["types"] for x in sizes if x["word"]}, MAX_COMMON_WORDS)
     common = ngrams.filter(is_word & (level >= frequent)).toArrow()
