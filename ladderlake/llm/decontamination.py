@@ -3,7 +3,8 @@
 Texts become templates in which every number, unit and name is a placeholder.
 Windows of a template that also occur in a benchmark item are matches.  What
 stands in the placeholders must then correspond one to one along the passage, as
-it does when a question was merely given other parameters.
+it does when a question was merely given other parameters.  Windows that are
+hardly more than placeholders must match word for word.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from ladderlake.llm.storage import MAX_BROADCAST_IDS, rows_with_ids, saved
 
 #: Words of a window, and of the shorter windows that find candidates.
 WINDOW, ANCHOR = 8, 4
-#: Words of a window that must not be placeholders.
+#: Windows with fewer words besides placeholders are compared word for word.
 MIN_LITERAL = 5
 NUMBER, UNIT, NAME = "<n>", "<u>", "<a>"
 #: Units of measure and money that may follow a number.
@@ -26,8 +27,8 @@ def _templates(text: Column) -> tuple[Column, Column]:
     plain = F.btrim(F.regexp_replace(F.coalesce(text, F.lit("")), r"\s+", " "))
     numbers = F.regexp_replace(plain, r"[0-9][0-9.,:/]*+", NUMBER)
     units = F.regexp_replace(numbers, rf"(?<={NUMBER} )(?:{UNITS})(?![\p{{L}}\p{{N}}])", UNIT)
-    # A capital starts a name unless it also starts a sentence.
-    names = F.regexp_replace(units, r"(?<=[\p{L},;>] )\p{Lu}[\p{L}'-]*+", NAME)
+    # Any capitalised word may be a name.  One that merely starts a sentence is the same in both texts.
+    names = F.regexp_replace(units, r"(?<![\p{L}\p{N}<'-])\p{Lu}[\p{L}'-]*+", NAME)
     bare = F.lower(F.regexp_replace(names, r"[^\p{L}\p{M}<> ]++", ""))
     return F.split(plain, " "), F.split(bare, " ")
 
@@ -36,23 +37,38 @@ def _hashes(template: Column) -> Column:
     return F.transform(template, lambda w: F.xxhash64(w))
 
 
+def _bare(word: Column) -> Column:
+    return F.regexp_replace(F.lower(word), r"[^\p{L}\p{M}\p{N}]++", "")
+
+
 def _window_hashes(hashes: str, width: int) -> Column:
     window = lambda i: F.xxhash64(*[F.get(F.col(hashes), i + k) for k in range(width)])
     return F.transform(F.slice(hashes, width, F.size(hashes)), lambda _, i: window(i))
 
 
-def _windows(texts: DataFrame, key: str) -> DataFrame:
-    """``key, at, window, slots``: each window with the words that stand in its placeholders."""
+def _windows(texts: DataFrame, key: str, widths: list[int]) -> DataFrame:
+    """``key, at, width, window, slots``: each window with the words that stand in its placeholders."""
     words, template = _templates(F.col("text"))
     parsed = evaluate_once(texts.select(key, "text"), words=words, template=template).drop("text")
     parsed = evaluate_once(parsed, hashes=_hashes(F.col("template")))
-    held = F.zip_with("words", "template", lambda w, t: F.when(t.isin(NUMBER, UNIT, NAME), F.lower(w)))
-    windows = F.transform(
-        _window_hashes("hashes", WINDOW),
-        lambda h, i: F.struct(h.alias("window"), F.array_compact(F.slice(F.col("held"), i + 1, WINDOW)).alias("slots")),
-    )
-    found = evaluate_once(parsed, held=held).select(key, F.posexplode(windows).alias("at", "w"))
-    return found.select(key, "at", "w.*").filter(F.size("slots") <= WINDOW - MIN_LITERAL)
+    held = F.zip_with("words", "template", lambda w, t: F.when(t.isin(NUMBER, UNIT, NAME), _bare(w)))
+
+    def windows(width: int) -> Column:
+        def window(template: Column, i: Column) -> Column:
+            slots = F.array_compact(F.slice(F.col("held"), i + 1, width))
+            # Where hardly any word is left, the placeholders' words become part of the window itself.
+            literal = F.size(slots) > width - min(MIN_LITERAL, width - 1)
+            return F.struct(
+                F.lit(width).alias("width"),
+                i.alias("at"),
+                F.when(literal, F.xxhash64(template, slots)).otherwise(template).alias("window"),
+                slots.alias("slots"),
+            )
+
+        return F.transform(_window_hashes("hashes", width), window)
+
+    found = evaluate_once(parsed, held=held).select(key, F.explode(F.concat(*map(windows, widths))).alias("w"))
+    return found.select(key, "w.*")
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -60,11 +76,21 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``passages`` counts the places where an item occurs, ``windows`` the matched
     windows of ``WINDOW`` words, and ``verbatim`` tells whether some passage
-    kept all numbers, names and units.  Shorter items are not searched.  Null
-    and empty texts match nothing; rows that repeat an id count as one text.
+    kept all numbers, names and units.  An item of ``ANCHOR`` to ``WINDOW`` words is
+    searched whole; still shorter ones, null and empty texts match nothing.  Rows that
+    repeat an id count as one text.
     """
-    items = _windows(benchmark.filter("item_id IS NOT NULL"), "item_id").distinct()
-    items = saved(items, "benchmark-windows")
+    known = benchmark.filter("item_id IS NOT NULL")
+    length = F.size(_templates(F.col("text"))[0])
+    short = known.select(length.alias("n")).filter(F.col("n").between(ANCHOR, WINDOW - 1)).distinct()
+    widths = sorted({WINDOW, *(row["n"] for row in short.collect())})
+    sized = known.select("item_id", "text", F.least(length, F.lit(WINDOW)).alias("n")).filter(F.col("n") >= ANCHOR)
+    items = saved(
+        _windows(sized, "item_id", widths)
+        .join(sized.select("item_id", F.col("n").alias("width")).distinct(), ["item_id", "width"], "left_semi")
+        .distinct(),
+        "benchmark-windows",
+    )
 
     hashed = lambda texts: evaluate_once(texts, hashes=_hashes(_templates(F.col("text"))[1])).drop("text")
     anchors = saved(
@@ -80,9 +106,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         "leak-candidates",
     )
 
-    found = _windows(rows_with_ids(documents.select("doc_id", "text"), candidates, "doc_id"), "doc_id").distinct()
-    theirs = items.select("item_id", "window", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
-    matches = found.join(theirs, "window").select(
+    found = _windows(rows_with_ids(documents.select("doc_id", "text"), candidates, "doc_id"), "doc_id", widths).distinct()
+    theirs = items.select("item_id", "width", "window", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
+    matches = found.join(theirs, ["width", "window"]).select(
         "doc_id",
         "item_id",
         "window",

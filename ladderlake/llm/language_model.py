@@ -19,13 +19,13 @@ from ladderlake.llm.storage import saved
 
 #: Counts of one level lie within this factor.
 LEVEL = 1.5
-#: Probes per level, and bits of the filter for each entry.
+#: Probes per level, and bits of the filter for each entry: a full one gives about one n-gram in 60 a level too many.
 PROBES, BITS_PER_ENTRY = 3, 12
 
 #: The probes of so many levels of an n-gram lie in one 64-bit word, which is read once.
 GROUP = 4
-#: The filter is kept in blocks that are built apart; this many at most (64 KiB each, 128 MiB together).
-BLOCK_BITS, MAX_BLOCKS = 1 << 19, 1 << 11
+#: The filter is kept in blocks that are built apart, 64 KiB each: 1 MiB at least and 128 MiB at most.
+BLOCK_BITS, MIN_BLOCKS, MAX_BLOCKS = 1 << 19, 1 << 4, 1 << 11
 #: Levels of all n-grams together that the filter has room for.
 MAX_ENTRIES = MAX_BLOCKS * BLOCK_BITS // BITS_PER_ENTRY
 #: Exact counts of this many of the most frequent words go to every task; others are joined.
@@ -35,8 +35,11 @@ BIGRAM_WEIGHT = 0.05
 _END = np.uint64(0x5EED0FE2D0C0FFEE)
 _ONE = np.uint64(1)
 
-#: Bits that an entry sets in its word, for each level of a group and 12 bits of the n-gram's hash.
-_MASKS = np.bitwise_or.reduce(_ONE << np.random.default_rng(3).integers(0, 64, (PROBES, GROUP, 1 << 12), dtype=np.uint64))
+#: Bits that an entry sets in its word, for each level of a group and 12 bits of the n-gram's hash.  The levels
+#: of an n-gram share no bit, so that a count never looks larger on its own account.
+_MASKS = np.bitwise_or.reduce(
+    _ONE << np.argsort(np.random.default_rng(3).random((1 << 12, 64)))[:, : PROBES * GROUP].astype(np.uint64).T.reshape(PROBES, GROUP, -1)
+)
 
 _WORDS = BLOCK_BITS // 64
 
@@ -73,8 +76,8 @@ def _levels(counts: np.ndarray) -> np.ndarray:
 def _probes(ngrams: np.ndarray, group: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """Each n-gram's word within its block for a group of levels, and its bits there for each level."""
     hashes = mix(ngrams + np.uint64(group))
-    part = lambda k: (hashes >> np.uint64(13 + 12 * k)).astype(np.int64) & 0xFFF
-    return hashes.astype(np.int64) & (_WORDS - 1), [_MASKS[k][part(k)] for k in range(GROUP)]
+    pattern = (hashes >> np.uint64(20)).astype(np.int64) & 0xFFF
+    return hashes.astype(np.int64) & (_WORDS - 1), [masks[pattern] for masks in _MASKS]
 
 
 def _build_block(rows: pa.Table) -> pa.Table:
@@ -237,7 +240,7 @@ def score_documents(documents: DataFrame, held_out) -> DataFrame:
         entries[x["level"]] = entries.get(x["level"], 0) + x["types"] * x["level"]
     rarest = _largest_counts(entries, MAX_ENTRIES)
     wanted = sum(n for lowest, n in entries.items() if lowest >= rarest) * BITS_PER_ENTRY
-    blocks = max(1, -(-wanted // BLOCK_BITS))
+    blocks = max(MIN_BLOCKS, -(-wanted // BLOCK_BITS))
     block = F.pmod(F.shiftrightunsigned("ngram", 20), F.lit(blocks)).cast("int")
     built = (
         ngrams.filter(level >= rarest)

@@ -4,11 +4,11 @@ E-mail and IP addresses, card numbers and phone numbers follow fixed rules.
 Other numbers may or may not identify a person.  Three labelers judge every
 candidate: one by its form, one by known prefixes and domains, one by the words
 before it.  Expectation-maximisation estimates from their agreement how reliable
-each is, and the resulting labels train a classifier of candidates by shape.
+each is, and the resulting labels train a naive Bayes classifier of single spans by
+their shape, the words before them and the gazetteer.
 """
 
 import math
-from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,8 @@ KINDS = ("email", "ip", "card", "phone", "number")
 
 #: Words that announce personal data.
 CUES = r"(?i)\b(?:call|phone|tel|mobile|fax|mail|contact|card|account|iban|ssn|passport|address|id)\b[^\n]{0,20}$"
+#: Words that announce numbers of things.
+OTHER_CUES = r"(?i)\b(?:order|invoice|item|part|model|version|serial|ticket|page|room|case|total|code)\b[^\n]{0,20}$"
 #: Characters before a candidate that the context labeler reads.
 CONTEXT = 40
 #: Mail domains of persons, card issuers' first digits and common country codes.
@@ -106,7 +108,7 @@ def _votes(span: Column) -> Column:
     """For, against or undecided (1, -1, 0) by form, gazetteer and context."""
     form = F.when((span["kind"] != "number") | span["value"].rlike(FORMS), 1).otherwise(-1)
     known = F.when(span["value"].rlike(GAZETTEER), 1).otherwise(0)
-    context = F.when(span["before"].rlike(CUES), 1).otherwise(0)
+    context = F.when(span["before"].rlike(CUES), 1).when(span["before"].rlike(OTHER_CUES), -1).otherwise(0)
     return F.concat_ws(",", form, known, context)
 
 
@@ -114,12 +116,15 @@ def estimate_labels(patterns: dict[str, int], rounds: int = 50) -> dict[str, flo
     """Chance that a candidate is personal data, for each pattern of votes.
 
     ``patterns`` counts candidates by votes.  Expectation-maximisation with
-    independent labelers starts from the majority vote.
+    independent labelers starts from the majority vote, where context counts twice.
     """
     votes = {pattern: tuple(map(int, pattern.split(","))) for pattern in patterns}
-    chance = {pattern: 1 / (1 + math.exp(-2 * sum(v))) for pattern, v in votes.items()}
+    chance = {pattern: 1 / (1 + math.exp(-2 * (sum(v) + v[2]))) for pattern, v in votes.items()}
+    # Each labeler is held to be right more often than not, with the weight of a fifth of the candidates.
+    lean = 0.2 * sum(patterns.values()) + 1
+    right = {1: [0.2 * lean, 0.8 * lean], 0: [0.5 * lean, 0.5 * lean], -1: [0.8 * lean, 0.2 * lean]}
     for _ in range(rounds):
-        seen = defaultdict(lambda: [0.5, 0.5])
+        seen = {(labeler, vote): list(right[vote]) for v in votes.values() for labeler, vote in enumerate(v)}
         totals = [1.0, 1.0]
         for pattern, n in patterns.items():
             for label, share in ((0, 1 - chance[pattern]), (1, chance[pattern])):
@@ -130,11 +135,43 @@ def estimate_labels(patterns: dict[str, int], rounds: int = 50) -> dict[str, flo
             odds = math.log(totals[1] / totals[0])
             for labeler, vote in enumerate(v):
                 no, yes = seen[labeler, vote]
-                odds += math.log(yes / (totals[1] + 0.5)) - math.log(no / (totals[0] + 0.5))
+                odds += math.log(yes / (totals[1] + 1.5 * lean)) - math.log(no / (totals[0] + 1.5 * lean))
             chance[pattern] = 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
     return chance
 
 
+def _features(span: Column) -> Column:
+    """What the classifier sees of a span: its shape, the two words before it and the gazetteer's vote."""
+    shape = F.regexp_replace(F.regexp_replace(span["value"], "[0-9]", "9"), r"[^9 .()+-]+", "a")
+    before = F.array_remove(F.split(F.lower(span["before"]), r"[^\p{L}]+"), "")
+    word = lambda back: F.coalesce(F.get(before, F.size(before) - back), F.lit(""))
+    return F.array(
+        F.concat(F.lit("shape "), shape),
+        F.concat(F.lit("last "), word(1)),
+        F.concat(F.lit("second "), word(2)),
+        F.concat(F.lit("known "), span["value"].rlike(GAZETTEER).cast("string")),
+    )
+
+
+def classify_spans(spans: DataFrame, labelled: DataFrame) -> DataFrame:
+    """``spans`` with ``score``, the log odds that a span is personal data.
+
+    Both have an array ``features``; ``labelled`` also has ``chance``, the label.  Each
+    feature adds the log ratio of its smoothed shares among personal and other spans.
+    """
+    yes, no = labelled.agg(F.sum("chance"), F.sum(1 - F.col("chance"))).first()
+    yes, no = (yes or 0.0) + 1, (no or 0.0) + 1
+    share = lambda amount, total: (F.coalesce(F.sum(amount), F.lit(0.0)) + 0.5) / total
+    ratios = (
+        labelled.select(F.explode("features").alias("feature"), "chance")
+        .groupBy("feature")
+        .agg(F.log(share(F.col("chance"), yes) / share(1 - F.col("chance"), no)).alias("ratio"))
+    )
+    added = spans.select("*", F.explode("features").alias("feature")).join(ratios, "feature", "left")
+    keys = [name for name in spans.columns if name != "features"]
+    return added.groupBy(*keys).agg((F.coalesce(F.sum("ratio"), F.lit(0.0)) + math.log(yes / no)).alias("score"))
+
+
 def find_personal_data(documents: DataFrame, min_chance: float = 0.5) -> DataFrame:
     """Personal data of every document.
 
@@ -143,8 +180,7 @@ def find_personal_data(documents: DataFrame, min_chance: float = 0.5) -> DataFra
     ``min_chance``.  A null text is read as empty; repeated rows each get a
     result; an empty table gives no rows.
     """
-    shape = lambda value: F.regexp_replace(F.regexp_replace(value, "[0-9]", "9"), r"[^9 .()+-]+", "a")
-    describe_span = lambda s: s.withField("votes", _votes(s)).withField("shape", shape(s["value"])).dropFields("value", "before")
+    describe_span = lambda s: s.withField("votes", _votes(s)).withField("features", _features(s)).dropFields("value", "before")
     found = saved(
         find_candidates(documents).select(
             "doc_id", F.transform("base", describe_span).alias("base"), F.transform("others", describe_span).alias("others")
@@ -156,12 +192,10 @@ def find_personal_data(documents: DataFrame, min_chance: float = 0.5) -> DataFra
     labels = estimate_labels({row["votes"]: row["count"] for row in candidates.groupBy("votes").count().collect()})
     chances = F.create_map(*[F.lit(x) for pair in labels.items() for x in pair]) if labels else F.lit(None).cast("map<string,double>")
     labelled = candidates.withColumn("chance", chances[F.col("votes")])
-    # The classifier gives each shape the smoothed mean label of its candidates.
-    trained = labelled.groupBy("shape").agg(((F.sum("chance") + 0.5) / (F.count("*") + 1)).alias("chance"))
-    accepted = trained.filter(F.col("chance") >= min_chance).select("shape")
-    others = found.select("doc_id", F.explode("others").alias("s")).distinct()
+    others = found.select("doc_id", F.explode("others").alias("s")).distinct().select("doc_id", "s", "s.features")
     added = (
-        others.join(accepted.withColumnRenamed("shape", "known"), F.col("s.shape") == F.col("known"))
+        classify_spans(others, labelled)
+        .filter(F.col("score") >= math.log(min_chance / (1 - min_chance)))
         .groupBy("doc_id")
         .agg(F.collect_list("s").alias("added"))
     )

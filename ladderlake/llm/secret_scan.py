@@ -18,6 +18,8 @@ ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 #: Runs of 20 or more characters holding a letter and a digit, as random keys do.
 OPAQUE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{20,}"
+#: Random strings change between small letters, capitals and digits at least once in so many characters.
+MAX_RUN = 3
 KINDS = ("assign", "access", "hex", "opaque")
 #: A value in more repositories than this is an example, also under a single owner.
 MAX_REPOSITORIES = 100
@@ -36,6 +38,13 @@ def _tagged(spans: Column, kind: str, value) -> Column:
     )
 
 
+def _looks_random(value: Column) -> Column:
+    """Whether a string mixes its characters as random keys do, unlike paths, names and dates."""
+    letters = F.regexp_replace(value, "[+/_-]+", "")
+    runs = F.length(F.regexp_replace(letters, "[a-z]+|[A-Z]+|[0-9]+", "x"))
+    return runs * MAX_RUN >= F.length(letters)
+
+
 def find_candidates(documents: DataFrame, owner: str = "source", repository: str = "doc_id") -> DataFrame:
     """Per document its candidate secrets: ``doc_id, owner, repository, content, base, opaque``.
 
@@ -70,7 +79,9 @@ def find_candidates(documents: DataFrame, owner: str = "source", repository: str
             _tagged(locate(F.col("text"), F.col("access"), ACCESS), "access", lambda v: v),
             _tagged(locate(F.col("text"), F.col("hex"), HEX), "hex", lambda v: v),
         ).alias("base"),
-        _tagged(locate(F.col("text"), F.col("opaque"), OPAQUE), "opaque", lambda v: v).alias("others"),
+        _tagged(
+            F.filter(locate(F.col("text"), F.col("opaque"), OPAQUE), lambda s: _looks_random(s["value"])), "opaque", lambda v: v
+        ).alias("others"),
     )
     return found.select(
         "doc_id",
