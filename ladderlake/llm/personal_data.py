@@ -120,22 +120,25 @@ def estimate_labels(patterns: dict[str, int], rounds: int = 50) -> dict[str, flo
     """
     votes = {pattern: tuple(map(int, pattern.split(","))) for pattern in patterns}
     chance = {pattern: 1 / (1 + math.exp(-2 * (sum(v) + v[2]))) for pattern, v in votes.items()}
+    total = sum(patterns.values())
+    # The majority vote also settles how many candidates are personal data: only reliabilities are learned.
+    share = (sum(n * chance[pattern] for pattern, n in patterns.items()) + 1) / (total + 2)
     # Each labeler is held to be right more often than not, with the weight of a fifth of the candidates.
-    lean = 0.2 * sum(patterns.values()) + 1
-    right = {1: [0.2 * lean, 0.8 * lean], 0: [0.5 * lean, 0.5 * lean], -1: [0.8 * lean, 0.2 * lean]}
+    lean = 0.2 * total + 1
+    right = {1: (0.2 * lean, 0.8 * lean), 0: (0.5 * lean, 0.5 * lean), -1: (0.8 * lean, 0.2 * lean)}
     for _ in range(rounds):
         seen = {(labeler, vote): list(right[vote]) for v in votes.values() for labeler, vote in enumerate(v)}
-        totals = [1.0, 1.0]
+        sums = [1.5 * lean, 1.5 * lean]
         for pattern, n in patterns.items():
-            for label, share in ((0, 1 - chance[pattern]), (1, chance[pattern])):
-                totals[label] += n * share
+            for label, part in ((0, 1 - chance[pattern]), (1, chance[pattern])):
+                sums[label] += n * part
                 for labeler, vote in enumerate(votes[pattern]):
-                    seen[labeler, vote][label] += n * share
+                    seen[labeler, vote][label] += n * part
         for pattern, v in votes.items():
-            odds = math.log(totals[1] / totals[0])
+            odds = math.log(share / (1 - share))
             for labeler, vote in enumerate(v):
                 no, yes = seen[labeler, vote]
-                odds += math.log(yes / (totals[1] + 1.5 * lean)) - math.log(no / (totals[0] + 1.5 * lean))
+                odds += math.log(yes / sums[1]) - math.log(no / sums[0])
             chance[pattern] = 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
     return chance
 
