@@ -43,7 +43,16 @@ def _vectors(texts: pa.Array) -> np.ndarray:
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+    """``rows`` scaled to length 1, in place."""
+    rows /= np.maximum(np.sqrt(np.einsum("ij,ij->i", rows, rows)), 1e-9)[:, None]
+    return rows
+
+
+def _weighted(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """TF-IDF vectors of length 1 from counts, which are overwritten."""
+    np.log1p(rows, out=rows)
+    rows *= weights
+    return _unit(rows)
 
 
 def _cluster(rows: np.ndarray, count: int) -> np.ndarray:
@@ -59,26 +68,28 @@ def _cluster(rows: np.ndarray, count: int) -> np.ndarray:
 class LanguageModel:
     """Centroids with their languages, and the least cosine that texts of a language have with them.
 
-    A language with fewer than ``LIMIT_FROM`` texts has no limit.
+    A language with fewer than ``LIMIT_FROM`` texts has no limit.  The counts in ``rows``
+    are overwritten: they are the largest thing that the driver ever holds.
     """
 
     def __init__(self, languages: list[str], rows: np.ndarray):
-        self.weights = np.log((1 + len(rows)) / (1 + (rows > 0).sum(axis=0))).astype(np.float32) + 1
-        rows = _unit(np.log1p(rows) * self.weights)
+        self.weights = np.log((1 + len(rows)) / (1 + np.count_nonzero(rows, axis=0))).astype(np.float32) + 1
+        _weighted(rows, self.weights)
         names = np.array(languages, dtype=object)
         self.names = sorted(set(languages))
-        own = [rows[names == name] for name in self.names]
-        outside = [np.arange(len(x)) % LIMIT_FROM == LIMIT_FROM - 1 for x in own]
-        centres = [_cluster(x[~out], CENTROIDS) for x, out in zip(own, outside)]
+        outside = np.zeros(len(rows), bool)
+        for name in self.names:
+            outside[np.flatnonzero(names == name)[LIMIT_FROM - 1 :: LIMIT_FROM]] = True
+        centres = [_cluster(rows[(names == name) & ~outside], CENTROIDS) for name in self.names]
         self.owner = np.repeat(np.arange(len(centres)), [len(c) for c in centres])
         self.centres = np.concatenate(centres) if centres else np.zeros((0, DIMENSIONS), np.float32)
-        cosines = [(x[out] @ self.centres.T).max(axis=1) for x, out in zip(own, outside)]
+        cosines = [(rows[(names == name) & outside] @ self.centres.T).max(axis=1) for name in self.names]
         # The same text may differ in the last digits of its cosine.
         self.limits = np.array([np.quantile(c, REJECTED) - 1e-5 if len(c) else 0.0 for c in cosines])
 
     def nearest(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Index of the language of the nearest centroid, and the cosine with it."""
-        cosines = _unit(np.log1p(_vectors(texts)) * self.weights) @ self.centres.T
+        cosines = _weighted(_vectors(texts), self.weights) @ self.centres.T
         best = cosines.argmax(axis=1)
         return self.owner[best], np.clip(cosines[np.arange(len(best)), best], 0, 1)
 
@@ -99,11 +110,18 @@ def learn_languages(documents: DataFrame) -> LanguageModel:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
                 rows = [row.astype(np.uint16).tobytes() for row in np.minimum(_vectors(part.column("text")), 65535)]
-                yield pa.RecordBatch.from_arrays([part.column("lang"), pa.array(rows, pa.binary())], ["lang", "counts"])
-
-    found = picked.select("text", "lang").mapInArrow(count, "lang string, counts binary").toArrow()
-    rows = np.frombuffer(b"".join(found.column("counts").to_pylist()), np.uint16).reshape(-1, DIMENSIONS)
-    return LanguageModel(found.column("lang").to_pylist(), rows.astype(np.float32))
+                columns = [part.column("doc_id").cast(pa.int64()), part.column("lang"), pa.array(rows, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang", "counts"])
+
+    # The order in which tasks end must not decide what is learned.
+    found = picked.select("doc_id", "text", "lang").mapInArrow(count, "doc_id bigint, lang string, counts binary").toArrow()
+    order = np.argsort(found.column("doc_id").to_numpy(), kind="stable")
+    rows = np.zeros((len(found), DIMENSIONS), np.float32)
+    for row, at in zip(rows, order):
+        row[:] = np.frombuffer(found.column("counts")[at].as_buffer(), np.uint16)
+    languages = found.column("lang").to_pylist()
+    del found
+    return LanguageModel([languages[at] for at in order], rows)
 
 
 def identify_languages(documents: DataFrame, learn_from: Column) -> DataFrame:
