@@ -6,9 +6,14 @@ longer the prefix that two documents share, the closer they stand, so taking the
 nearest neighbours of an order looks as deep into the signature as that region
 is dense.  Neighbours with similar sketches are candidates; whole shingle sets
 confirm each link, and components follow from the links.
+
+Where more documents crowd together than an order looks at, such as thousands of
+texts from one template, an exact join on rare shingles finds the links between
+the components that the forest left apart.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ladderlake.llm.components import connected_components
 from ladderlake.llm.hashing import shingle_hashes, text_blocks, word_hashes
+from ladderlake.llm.prefix_join import similar_pairs
 from ladderlake.llm.storage import rows_with_ids, saved
 
 #: Orders of the forest, and minimum hashes that each sorts by.
@@ -25,7 +31,10 @@ TREES, DEPTH = 20, 6
 MIN_PREFIX = 2
 #: How many following documents of an order are looked at, and how many of them are kept.
 REACH, KEPT = 16, 3
-#: How far below the threshold an estimated similarity may lie: four standard deviations.
+#: A document is crowded if that many orders have partners that were not looked at or kept.
+#: Similar documents share a long enough prefix in nearly always more orders than that.
+CROWDED = 4
+#: How far below the threshold an estimated similarity may lie: three standard deviations.
 SLACK = 0.16
 
 _RANDOM = np.random.default_rng(7)
@@ -68,7 +77,10 @@ def _sketches(size: int):
 
 
 def _neighbours(similarity: float):
-    """Pairs of close documents among sorted rows; the last rows of a batch are carried into the next."""
+    """Pairs of close documents among sorted rows; the last rows of a batch are carried into the next.
+
+    A row without ``b`` says that ``a`` has partners in the order ``tree`` that are not among the pairs.
+    """
     width = 4 * DEPTH
 
     def run(batches):
@@ -80,7 +92,7 @@ def _neighbours(similarity: float):
             sketches = np.concatenate((sketches, fixed("sketch", TREES * DEPTH // 2)))
             ids = np.concatenate((ids, batch.column("doc_id").to_numpy()))
             prefix = np.ascontiguousarray(keys[:, : 1 + 4 * MIN_PREFIX]).view(f"V{1 + 4 * MIN_PREFIX}").ravel()
-            found = []
+            found, crowded = [], []
             for lag in range(1, min(REACH, len(ids) - 1) + 1):
                 # Pairs among carried rows were found with the batch before.
                 first = max(0, old - lag)
@@ -88,15 +100,19 @@ def _neighbours(similarity: float):
                 alike = (sketches[near] == sketches[near + lag]).mean(axis=1)
                 keep = alike >= similarity - SLACK
                 found.append((near[keep], near[keep] + lag, alike[keep]))
+                if lag == REACH:
+                    crowded += [near, near + lag]
             if found:
                 left, right, alike = map(np.concatenate, zip(*found))
                 order = np.lexsort((-alike, left))
                 left, right = left[order], right[order]
                 rank = np.arange(len(left)) - np.searchsorted(left, left)
+                crowded = np.unique(np.concatenate([*crowded, left[rank >= KEPT], right[rank >= KEPT]]))
                 left, right = ids[left[rank < KEPT]], ids[right[rank < KEPT]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.minimum(left, right)), pa.array(np.maximum(left, right))], ["a", "b"]
-                )
+                a = np.concatenate((np.minimum(left, right), ids[crowded]))
+                b = pa.concat_arrays([pa.array(np.maximum(left, right)), pa.nulls(len(crowded), pa.int64())])
+                tree = np.concatenate((np.zeros(len(left), np.int16), keys[crowded, 0].astype(np.int16)))
+                yield pa.RecordBatch.from_arrays([pa.array(a), b, pa.array(tree)], ["a", "b", "tree"])
             keys, sketches, ids = keys[-REACH:], sketches[-REACH:], ids[-REACH:]
 
     return run
@@ -127,6 +143,15 @@ def _confirm(similarity: float):
     return run
 
 
+def _confirmed(docs: DataFrame, pairs: DataFrame, size: int, similarity: float) -> DataFrame:
+    """The stored ``pairs`` whose whole shingle sets are similar enough."""
+    candidates = saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidates")
+    sets = rows_with_ids(docs, candidates, "doc_id").mapInArrow(_sets(size), "doc_id bigint, shingles binary")
+    left = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
+    both = left.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
+    return saved(both.select("a", "b", "x", "y").mapInArrow(_confirm(similarity), "a bigint, b bigint"), "confirmed-links")
+
+
 def find_near_duplicates(documents: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """Per document ``doc_id, n_shingles, component_id, kept``.
 
@@ -149,15 +174,19 @@ def find_near_duplicates(documents: DataFrame, shingle_words: int = 5, similarit
     )
     forest = firsts.select("doc_id", sketch_bytes.alias("sketch"), F.explode(trees).alias("key"))
     ordered = forest.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
-    pairs = saved(ordered.mapInArrow(_neighbours(similarity), "a bigint, b bigint").distinct(), "candidate-pairs")
+    found = saved(ordered.mapInArrow(_neighbours(similarity), "a bigint, b bigint, tree smallint").distinct(), "neighbours")
+    links = _confirmed(docs, found.filter("b IS NOT NULL").select("a", "b"), shingle_words, similarity)
+    components = connected_components(links)
 
-    candidates = saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidates")
-    sets = rows_with_ids(docs, candidates, "doc_id").mapInArrow(_sets(shingle_words), "doc_id bigint, shingles binary")
-    left = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
-    both = left.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
-    links = both.select("a", "b", "x", "y").mapInArrow(_confirm(similarity), "a bigint, b bigint")
+    crowded = found.filter("b IS NULL").groupBy(F.col("a").alias("doc_id")).count().filter(F.col("count") >= CROWDED)
+    known = components.withColumnRenamed("node", "doc_id")
+    crowded = saved(crowded.join(known, "doc_id", "left").select("doc_id", F.coalesce("component", "doc_id").alias("component")), "crowded")
+    if not crowded.isEmpty():
+        members = rows_with_ids(docs, crowded, "doc_id", how="inner")
+        between = saved(similar_pairs(members, partial(_shingle_sets, size=shingle_words), similarity), "crowded-pairs")
+        further = _confirmed(docs, between, shingle_words, similarity)
+        components = connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(further))
 
-    components = connected_components(links)
     labelled = classes.join(components.withColumnRenamed("node", "first"), "first", "left").select(
         "class", "n_shingles", F.coalesce("component", "first").alias("component")
     )
