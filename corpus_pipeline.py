@@ -3,6 +3,10 @@
 Each stage takes the documents that its predecessor kept and returns what it
 keeps; ``run`` stores every stage's result before the next one starts, so a
 failure costs one stage at most.
+
+Null, empty and blank texts teach no language and go in the first stage.  Rows
+without an id go with the near duplicates.  Each stage accepts empty tables and
+keeps further columns, whatever their names.
 """
 
 import os
@@ -12,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ladderlake.llm import bpe, decontamination, language_id, line_dedup, near_duplicates
 from ladderlake.llm.jobs import RANKS
-from ladderlake.llm.storage import read_table, saved
+from ladderlake.llm.storage import read_table, rows_with_ids, saved
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,9 +32,11 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares most of its five-word shingles."""
-    kept = near_duplicates.find_near_duplicates(docs).filter("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One document of each group that shares most of its five-word shingles; of repeated rows, one stays."""
+    kept = saved(near_duplicates.find_near_duplicates(docs).filter("kept").groupBy("doc_id").count(), "kept-documents")
+    single = rows_with_ids(docs, kept.filter("count = 1").select("doc_id"), "doc_id")
+    repeated = rows_with_ids(docs, kept.filter("count > 1").select("doc_id"), "doc_id")
+    return single.union(repeated.dropDuplicates(["doc_id", "text"])).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
