@@ -11,7 +11,7 @@ They return what is stored, read back.
 from pyspark.sql import DataFrame, SparkSession
 
 from ladderlake.operators import accounts, entries, history, leaderboards, monitoring, quality, quantiles, snapshots, trends
-from ladderlake.plans import collect, daily, publish, repair, replay, versions
+from ladderlake.plans import collect, daily, erasure, lookups, publish, repair, replay, versions
 from ladderlake.schemas import PLAYER_SNAPSHOTS
 from ladderlake.session import checkpoint_root, fresh_dir
 from ladderlake.sinks import documents as document_sink
@@ -279,6 +279,16 @@ def repair_raw_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return repair.repair_raw_snapshots(_run_fetches(spark, root), _lookups(spark, root), read_table(spark, root, "leagues"))
 
 
+def plan_account_lookups(spark: SparkSession, root: str) -> DataFrame:
+    """The next account lookups of all listed players, missing and oldest names first."""
+    return lookups.plan_account_lookups(
+        _run_fetches(spark, root),
+        read_table(spark, root, "account_lookups"),
+        read_table(spark, root, "leagues"),
+        read_table(spark, root, "platforms"),
+    )
+
+
 def replay_ladder_runs(spark: SparkSession, root: str, target: "str | None" = None) -> DataFrame:
     """Carry out all landed runs, those during outages included, on the target's tables; returns their outcomes."""
     checkpoint_root(spark)
@@ -318,6 +328,19 @@ def _manifest(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "snapshot_manifest")
 
 
+def erase_closed_accounts(spark: SparkSession, root: str, target: "str | None" = None) -> DataFrame:
+    """Write the ladder history and stored documents without closed accounts; returns what was erased from each."""
+    return erasure.erase_closed_accounts(
+        spark,
+        read_table(spark, root, "account_lookups"),
+        _snapshots(spark, root),
+        read_table(spark, root, "object_versions"),
+        _manifest(spark, root),
+        _files(spark, root),
+        target or fresh_dir(spark, "erasure"),
+    )
+
+
 def scan_file_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Stored snapshot objects with their sizes and times, without their contents."""
     return documents.scan_file_sizes(_files(spark, root))

@@ -4,7 +4,7 @@ import pytest
 
 from ladderlake import jobs
 from ladderlake.operators import accounts, entries, monitoring
-from ladderlake.plans import collect
+from ladderlake.plans import collect, lookups
 from ladderlake.sources import responses
 from tests.oracle import assert_same_rows, duck
 
@@ -28,6 +28,7 @@ CASES = [
     (jobs.run_tier_distribution, collect.RUN_TIER_DISTRIBUTION_SQL),
     (jobs.collection_counts, collect.COLLECTION_COUNTS_SQL),
     (jobs.failed_lookups, collect.FAILED_LOOKUPS_SQL),
+    (jobs.plan_account_lookups, lookups.PLAN_ACCOUNT_LOOKUPS_SQL),
 ]
 
 
