@@ -2,8 +2,10 @@
 
 import json
 import re
+import sys
 from itertools import count
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -13,8 +15,9 @@ from ladderlake.functions import is_strict_json, json_array_size, non_blank_line
 from ladderlake.sources.documents import decoded_text
 
 _BETWEEN_ELEMENTS = re.compile(r"[ \t\r\n,]*")
-# Numbers are only skipped, so they need not be converted.
-_DECODER = json.JSONDecoder(parse_int=str, parse_float=str)
+
+# The function below travels to the executors with its code, so the package need not be installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def closed_accounts(lookups: DataFrame) -> DataFrame:
@@ -28,12 +31,14 @@ def closed_accounts(lookups: DataFrame) -> DataFrame:
 
 def without_elements(text: str, positions) -> str:
     """The JSON array ``text`` without the elements at ``positions``; the others keep their exact text."""
+    # Numbers are only skipped, so they need not be converted.
+    decoder = json.JSONDecoder(parse_int=str, parse_float=str)
     gone, kept, at = set(positions), [], text.index("[") + 1
     for number in count():
         at = _BETWEEN_ELEMENTS.match(text, at).end()
         if text[at] == "]":
             return f"[{','.join(kept)}]"
-        end = _DECODER.raw_decode(text, at)[1]
+        end = decoder.raw_decode(text, at)[1]
         if number not in gone:
             kept.append(text[at:end])
         at = end
