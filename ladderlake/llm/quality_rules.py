@@ -11,12 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderlake.frames import evaluate_once
+from ladderlake.llm.storage import rows_with_ids, saved
 from ladderlake.llm.words import SPACES, WHITE_SPACE, compute_once, words
 
 #: n-grams are counted in this many buckets, which bounds the table of weights.
 BUCKETS = 1 << 15
-#: The trusted multinomial learns from at most this many labelled documents.
-MAX_TRUSTED = 20_000
 #: Added to every bucket, so that unseen n-grams keep a finite ratio.
 SMOOTHING = 1.0
 #: Words of an n-gram: pairs, so that word order counts.
@@ -76,20 +75,13 @@ def count_repeated_window_words(texts: DataFrame, width: int = 3) -> DataFrame:
     )
 
 
-def _chosen(trusted: DataFrame) -> DataFrame:
-    return trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRUSTED)
-
-
 def resemblance_weights(documents: DataFrame, trusted: DataFrame, order: int = ORDER) -> list[float]:
     """Per bucket, the log ratio of its share in trusted documents and in all documents.
 
-    ``trusted`` holds the ids of trusted documents, of which at most
-    ``MAX_TRUSTED`` are used; the counts of the whole corpus cover every text.
+    ``trusted`` holds the ids of trusted documents; both counts cover every text.
     """
-    ids = _chosen(trusted)
-    flagged = documents.select("doc_id", "text").join(
-        F.broadcast(ids.withColumn("trusted", F.lit(True))), "doc_id", "left"
-    )
+    ids = saved(trusted.select("doc_id", F.lit(True).alias("trusted")).distinct(), "trusted-documents")
+    flagged = rows_with_ids(documents.select("doc_id", "text"), ids, "doc_id", how="left")
     hashed = evaluate_once(flagged.select("trusted", "text"), hashes=_word_hashes(F.col("text")))
     counted = (
         hashed.select("trusted", F.explode(_ngrams("hashes", order)).alias("ngram"))
@@ -126,12 +118,6 @@ def score_documents(
     known = not trusted.isEmpty()
     ratios = resemblance_weights(documents, trusted, order) if known else [0.0] * BUCKETS
     weights = F.split(F.lit(",".join(f"{w:.6g}" for w in ratios)), ",").cast("array<double>")
-    if min_score is None and known:
-        ids = _chosen(trusted)
-        texts = documents.join(F.broadcast(ids), "doc_id", "left_semi").select(_word_hashes(F.col("text")).alias("hashes"))
-        scores = evaluate_once(texts, score=_resemblance("hashes", weights, order)).filter(F.size("hashes") >= 50)
-        min_score = scores.agg(F.percentile_approx("score", LOST, 10_000)).first()[0]
-    min_score = min_score or 0.0
     lines = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "")
     hashed = evaluate_once(
         documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")),
@@ -140,13 +126,21 @@ def score_documents(
         n_symbols=F.length(F.regexp_replace("text", r"[^#*$%&|<>]+", "")).cast("long"),
         n_dup_lines=compute_once(lines, lambda l: F.size(l) - F.size(F.array_distinct(l))).cast("long"),
     ).drop("text")
-    counted = count_repeated_window_words(hashed).select(
-        "*",
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    scored = count_repeated_window_words(hashed).select(
+        "doc_id",
         F.size("hashes").cast("long").alias("n_words"),
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
         _resemblance("hashes", weights, order).alias("score"),
     )
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return counted.select(
+    if min_score is None and known:
+        scored = saved(scored, "quality-scores")
+        reached = scored.filter("n_words >= 50").join(trusted, "doc_id", "left_semi")
+        min_score = reached.agg(F.percentile_approx("score", LOST, 10_000)).first()[0]
+    return scored.select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -154,6 +148,6 @@ def score_documents(
         "n_dup_lines",
         "n_repeat_words",
         failed.alias("base_failed"),
-        (~failed & (F.col("score") >= min_score)).alias("kept"),
+        (~failed & (F.col("score") >= (min_score or 0.0))).alias("kept"),
         "score",
     )
