@@ -5,12 +5,13 @@ neighbours are the encoding of their own bytes.  The transducer therefore reads
 byte by byte and follows all token boundaries that can still become part of the
 encoding.  A set of such readings is one state; tokens on which all readings
 agree are emitted.  States and transitions are worked out when a text first
-needs them and then kept, so common text runs through known transitions, and a
-long unbroken piece takes time in proportion to its length.
+needs them and then kept while there is room, so common text runs through known
+transitions, and a long unbroken piece takes time in proportion to its length.
 """
 
 import base64
 import codecs
+import marshal
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -22,8 +23,12 @@ from ladderlake.llm.sharing import share
 
 #: Splits text into the pieces that are encoded separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: What one task keeps at most; beyond that it starts afresh.
-MAX_PIECES, MAX_TRANSITIONS = 400_000, 700_000
+#: What one task keeps at most; further transitions are worked out whenever they are needed.
+MAX_PIECES, MAX_TRANSITIONS = 150_000, 250_000
+#: After so many transitions worked out without room for them, a task starts afresh, as its texts have changed.
+MAX_MISSES = 4 * MAX_TRANSITIONS
+#: Stands for a state that is not kept.
+LOOSE = -1
 #: Texts whose results are handed on together, which bounds a task's memory.
 ROWS = 256
 #: A rank above all others, for what does not merge.
@@ -57,13 +62,17 @@ class Transducer:
         self.reset()
 
     def reset(self) -> None:
-        self.fits: dict[tuple[bytes, bytes], bool] = {}
+        #: By the ids of two neighbours, see ``follows``.
+        self.fits: dict[int, bool] = {}
         #: A reading is the bytes since its last token, that token, and ids not yet emitted.
-        start = ((b"", b"", b""),)
+        #: The readings of a state are kept packed, which takes a quarter of the memory.
+        start = marshal.dumps(((b"", b"", b""),), 2)
         self.states = {start: 0}
         self.readings = [start]
         #: Next state and emitted ids by 256 * state + byte.
         self.steps: dict[int, tuple[int, bytes]] = {}
+        #: Readings of the latest state that is not kept, and how many transitions found no room.
+        self.loose, self.misses = start, 0
 
     def merge(self, data: bytes, least: int = 1) -> list[bytes]:
         """Parts of a few bytes after merging the lowest-ranked neighbours until ``least`` are left or none merge."""
@@ -98,7 +107,8 @@ class Transducer:
         They cannot if parts at their common border merge with each other
         before both have merged into their own tokens.
         """
-        known = self.fits.get((last, token))
+        pair = (self.ranks[last] + 1 if last else 0) << 32 | self.ranks[token]
+        known = self.fits.get(pair)
         if known is None:
             if last:
                 known = self.follows(token, b"") and not any(
@@ -108,13 +118,18 @@ class Transducer:
                 )
             else:
                 known = self.merge(token) == [token]
-            self.fits[last, token] = known
+            if len(self.fits) < MAX_TRANSITIONS:
+                self.fits[pair] = known
         return known
 
+    def open_in(self, state: int) -> tuple[tuple[bytes, bytes, bytes], ...]:
+        """Readings of a state."""
+        return marshal.loads(self.loose if state == LOOSE else self.readings[state])
+
     def step(self, state: int, byte: int) -> tuple[int, bytes]:
-        """Next state and emitted ids after ``byte``, kept for the next time."""
+        """Next state and emitted ids after ``byte``, kept for the next time if there is room."""
         open_readings, boundary, added = [], None, BYTES[byte]
-        for begun, last, pending in self.readings[state]:
+        for begun, last, pending in self.open_in(state):
             token = begun + added
             if token in self.prefixes:
                 open_readings.append((token, last, pending))
@@ -132,16 +147,20 @@ class Transducer:
             emitted = low[:agreed]
         if emitted:
             open_readings = [(begun, last, pending[len(emitted) :]) for begun, last, pending in open_readings]
-        readings = tuple(open_readings)
-        target = self.states.setdefault(readings, len(self.readings))
-        if target == len(self.readings):
+        readings = marshal.dumps(tuple(open_readings), 2)
+        target = self.states.get(readings, LOOSE)
+        if len(self.steps) >= MAX_TRANSITIONS or state == LOOSE:
+            self.loose, self.misses = readings, self.misses + 1
+            return target, emitted
+        if target == LOOSE:
+            target = self.states[readings] = len(self.readings)
             self.readings.append(readings)
         self.steps[256 * state + byte] = found = target, emitted
         return found
 
     def encode(self, data: bytes) -> bytes:
         """Ids of ``data``, four little-endian bytes each."""
-        if len(self.steps) > MAX_TRANSITIONS:
+        if self.misses > MAX_MISSES:
             self.reset()
         state, out, known = 0, [], self.steps.get
         for byte in data:
@@ -149,7 +168,7 @@ class Transducer:
             if emitted:
                 out.append(emitted)
         # The reading that ends here is the last one of its state.
-        out.append(self.readings[state][-1][2])
+        out.append(self.open_in(state)[-1][2])
         return b"".join(out)
 
 
