@@ -1,4 +1,8 @@
-"""Byte-level BPE encoding by a finite-state transducer, and streaming decoding.
+"""Byte-level BPE encoding, by a finite-state transducer where pieces are long, and streaming decoding.
+
+Words are short and many occur once, so their bytes are merged pair by pair,
+which keeps nothing.  That takes quadratic time, so longer pieces go through the
+transducer.
 
 A token sequence is the BPE encoding of its bytes exactly if every two
 neighbours are the encoding of their own bytes.  The transducer therefore reads
@@ -27,6 +31,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 MAX_PIECES, MAX_TRANSITIONS = 150_000, 250_000
 #: After so many transitions worked out without room for them, a task starts afresh, as its texts have changed.
 MAX_MISSES = 4 * MAX_TRANSITIONS
+#: Pieces of at most so many bytes are merged pair by pair.
+MAX_MERGED = 32
 #: Stands for a state that is not kept.
 LOOSE = -1
 #: Texts whose results are handed on together, which bounds a task's memory.
@@ -45,7 +51,8 @@ class Pieces(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= MAX_PIECES:
             self.clear()
-        ids = self.transducer.encode(piece.encode("utf-8", "replace"))
+        data = piece.encode("utf-8", "replace")
+        ids = self.transducer.merged(data) if len(data) <= MAX_MERGED else self.transducer.encode(data)
         if len(piece) < 64:
             self[piece] = ids
         return ids
@@ -76,15 +83,27 @@ class Transducer:
 
     def merge(self, data: bytes, least: int = 1) -> list[bytes]:
         """Parts of a few bytes after merging the lowest-ranked neighbours until ``least`` are left or none merge."""
-        parts = [data[k : k + 1] for k in range(len(data))]
+        rank = self.ranks.get
+        parts = [BYTES[byte] for byte in data]
+        # Rank of each part merged with the next one.
+        joint = [rank(a + b, NEVER) for a, b in zip(parts, parts[1:])]
         while len(parts) > least:
-            ranked = [(self.ranks.get(a + b, NEVER), k) for k, (a, b) in enumerate(zip(parts, parts[1:]))]
-            rank, k = min(ranked)
-            if rank == NEVER:
+            lowest = min(joint)
+            if lowest == NEVER:
                 break
+            k = joint.index(lowest)
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
+            del joint[k]
+            if k:
+                joint[k - 1] = rank(parts[k - 1] + parts[k], NEVER)
+            if k < len(joint):
+                joint[k] = rank(parts[k] + parts[k + 1], NEVER)
         return parts
 
+    def merged(self, data: bytes) -> bytes:
+        """Ids of a short ``data`` as in ``encode``, without any table."""
+        return b"".join(self.ranks[token].to_bytes(4, "little") for token in self.merge(data))
+
     def edge(self, token: bytes, side: int) -> list[tuple[bytes, int]]:
         """Parts that stand at one edge of ``token`` while it is merged, the last first, and when each is merged.
 
